@@ -76,11 +76,12 @@ def _value(token: Column, fmt: CsvFormat) -> Column:
     quoted = token.startswith('"')
     inner = F.regexp_replace(F.substring(token, 2, 1 << 30), '"$', "")
     text = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(token)
-    is_null = text.isin(*fmt.null_tokens) if fmt.null_tokens else F.lit(False)
     if fmt.quoted_empty_is_null:
-        is_null = is_null | (text == "")
+        # Reader semantics: tokens match the value whether quoted or not.
+        is_null = text.isin(*fmt.null_tokens) | (text == "")
     else:
-        is_null = is_null | (~quoted & (token == ""))
+        # Load semantics: only unquoted fields match, so a quoted "NULL" stays text.
+        is_null = ~quoted & (token.isin(*fmt.null_tokens) | (token == ""))
     return F.when(~is_null, text)
 
 
@@ -163,11 +164,12 @@ def explode_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def format_field(value: Column) -> Column:
-    """One CSV field: quoted when it holds a comma, quote, line break or outer space, or is empty.
+    """One CSV field: quoted when it holds a comma, quote, line break or outer space, is empty,
+    or equals a null token.
 
     Null is written as an empty field, so it reads back as null while an
-    empty string reads back as an empty string.
+    empty string or the text NULL reads back as itself.
     """
-    needs_quotes = value.rlike('[,"\r\n]|^\\s|\\s$') | (value == "")
+    needs_quotes = value.rlike('[,"\r\n]|^\\s|\\s$') | value.isin("", *LOAD_FORMAT.null_tokens)
     quoted = F.concat(F.lit('"'), F.regexp_replace(value, '"', '""'), F.lit('"'))
     return F.coalesce(F.when(needs_quotes, quoted).otherwise(value), F.lit(""))
