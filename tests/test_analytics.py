@@ -103,9 +103,8 @@ def test_popularity_quantiles_are_members_within_rank_bounds(spark, data_root, d
         for q, value in ((0.5, r.p50), (0.9, r.p90)):
             target, slack = math.ceil(q * n), 0.01 * n
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
-            assert ranks and any(abs(rank - target) <= max(slack, 0) for rank in ranks) or any(
-                ranks[0] <= target <= ranks[-1] for _ in [0]
-            )
+            assert ranks, f"{value} is not a value of {playlist}"
+            assert ranks[0] - slack <= target <= ranks[-1] + slack
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

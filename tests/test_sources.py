@@ -127,3 +127,12 @@ def test_warehouse_loads_each_file_once(spark):
     counts = {r.table_name: r.row_count for r in warehouse.table_counts(spark, wh).collect()}
     assert counts == {"song": 2, "albums": 1, "artists": 0}
     assert sorted(r.popularity for r in warehouse.scan_table(spark, wh, "song").collect()) == [80, 81]
+
+
+def test_staged_file_verdicts_agree_with_a_real_load(spark, data_root):
+    from trackflow.plans import files
+
+    root = os.path.join(data_root, "sf0.001")
+    verdicts = {r.path: (r.table_name, r.status, r.records) for r in files.staged_file_verdicts(spark, root).collect()}
+    loaded = {r.path: (r.table_name, r.status, r.rows_loaded) for r in files.bulk_load_tables(spark, root).collect()}
+    assert verdicts == loaded

@@ -14,7 +14,7 @@ from trackflow.session import scratch_dir
 from trackflow.sources import warehouse
 from trackflow.sources.csv_text import CHECKER_FORMAT, LOAD_FORMAT, explode_rows, parse_bodies
 from trackflow.sources.files import latest_file, under_prefix
-from trackflow.sources.raw_json import RAW_PREFIX, RAW_SUFFIX, explode_documents, parse_documents
+from trackflow.sources.raw_json import RAW_PREFIX, RAW_SUFFIX, explode_documents, parse_documents, quarantined
 
 SONGS_STAGE = warehouse.STAGES["song"]
 
@@ -51,8 +51,6 @@ def read_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantined_raw_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw JSON files that hold no readable document, with the reason."""
-    from trackflow.sources.raw_json import quarantined
-
     files = under_prefix(raw_files(spark, root), RAW_PREFIX, RAW_SUFFIX).select("path", "body")
     return quarantined(parse_documents(files))
 
@@ -118,3 +116,21 @@ def scan_loaded_table(spark: SparkSession, root: str) -> DataFrame:
     target = scratch_dir(spark, "warehouse")
     warehouse.bulk_load(spark, staged_files(spark, root).select("path", "body"), target)
     return warehouse.scan_table(spark, target, "song")
+
+
+def staged_file_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged CSV file: target table, whether the load format accepts it, why not, and its records.
+
+    A dry run of the warehouse load: nothing is written.
+    """
+    routed = warehouse.route(staged_files(spark, root).select("path", "body"))
+    parts = []
+    for table, columns in warehouse.TABLE_COLUMNS.items():
+        parsed = parse_bodies(routed.where(F.col("table_name") == table), columns, LOAD_FORMAT)
+        parts.append(
+            parsed.select(
+                "path", "table_name", "status", "reason",
+                F.when(F.col("status") == "loaded", F.size("rows")).otherwise(0).cast("bigint").alias("records"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
