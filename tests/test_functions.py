@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackflow.functions import (
+    array_first,
     cast_if_all_parse,
+    first_field,
+    nested_field,
     id_from_url,
     iso_timestamp,
     json_roundtrip_equal,
@@ -103,3 +106,15 @@ def test_json_roundtrip_keeps_nulls_order_and_unicode(spark):
     rows = out.collect()
     assert [r.ok for r in rows] == [True, True, True]
     assert rows[2].j is None
+
+
+def test_nested_field_and_array_first_are_null_safe(spark):
+    rows = [item("x", track("T1", "n", 1, 1, AL1, ["A1", "A2"])), item("y", None), item("z", track("T2", "m", 1, 1, None, []))]
+    df = spark.createDataFrame([(r,) for r in rows], f"it {ITEMS.elementType.simpleString()}")
+    got = df.select(
+        nested_field("it", "track.album.external_urls.web"),
+        first_field("it.track.artists", "id"),
+        array_first("it.track.album.artists"),
+    ).collect()
+    assert [tuple(r)[:2] for r in got] == [("https://example.com/album/AL1", "A1"), (None, None), (None, None)]
+    assert got[0][2].id == "AR1" and got[2][2] is None

@@ -62,25 +62,28 @@ ALBUM_OUTPUT = ["snapshot_id", "item_pos", "album_id", "name", "release_date", "
 ARTIST_OUTPUT = ["snapshot_id", "item_pos", "artist_pos", "artist_id", "artist_name", "external_url"]
 
 
-def songs_first_per_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Per snapshot, the first song row of each song_id (null ids form one key)."""
-    rows = project.project_songs(snapshots)
+def songs_first_per_snapshot(snapshots: DataFrame, distinct: bool = False) -> DataFrame:
+    """Per snapshot, the first song row of each song_id (null ids form one key).
+
+    ``distinct`` removes landing copies first (on the narrowed items).
+    """
+    rows = project.project_songs(snapshots, distinct=distinct)
     return earliest_per_key(rows, ["snapshot_id", "song_id"], ("item_pos",)).select(*SONG_OUTPUT)
 
 
-def albums_first_per_snapshot(snapshots: DataFrame) -> DataFrame:
+def albums_first_per_snapshot(snapshots: DataFrame, distinct: bool = False) -> DataFrame:
     """Per snapshot, the first album row of each album_id."""
-    rows = project.project_albums(snapshots)
+    rows = project.project_albums(snapshots, distinct=distinct)
     return earliest_per_key(rows, ["snapshot_id", "album_id"], ("item_pos",)).select(*ALBUM_OUTPUT)
 
 
-def artists_first_per_snapshot(snapshots: DataFrame) -> DataFrame:
+def artists_first_per_snapshot(snapshots: DataFrame, distinct: bool = False) -> DataFrame:
     """Per snapshot, the first credited track artist of each artist_id.
 
     "First" is the smallest (item_pos, artist_pos).  Album artists credited on
     no track of the snapshot do not appear.
     """
-    rows = project.project_track_artists(snapshots)
+    rows = project.project_track_artists(snapshots, distinct=distinct)
     return earliest_per_key(rows, ["snapshot_id", "artist_id"], ("item_pos", "artist_pos")).select(
         *ARTIST_OUTPUT
     )

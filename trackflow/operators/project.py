@@ -13,7 +13,7 @@ from trackflow.functions import first_field
 from trackflow.operators.snapshots import explode_item_fields, item_array
 
 
-def explode_items(snapshots: DataFrame) -> DataFrame:
+def explode_items(snapshots: DataFrame, distinct: bool = False) -> DataFrame:
     """snapshot_id, item_pos, added_at, track_is_null, song_id: one row per item."""
     return explode_item_fields(
         snapshots,
@@ -22,6 +22,7 @@ def explode_items(snapshots: DataFrame) -> DataFrame:
             "track_is_null": F.transform(item_array("track"), lambda t: t.isNull()),
             "song_id": item_array("track.id"),
         },
+        distinct=distinct,
     )
 
 
@@ -36,12 +37,12 @@ SONG_FIELDS = {
 }
 
 
-def project_songs(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def project_songs(snapshots: DataFrame, keep: list[str] | None = None, distinct: bool = False) -> DataFrame:
     """The eight song columns per item; the artist is the album's first artist."""
     keep = ["snapshot_id"] if keep is None else keep
     fields = {name: item_array(path) for name, path in SONG_FIELDS.items()}
     fields["album_artists"] = item_array("track.album.artists")
-    rows = explode_item_fields(snapshots, fields, keep)
+    rows = explode_item_fields(snapshots, fields, keep, distinct)
     return rows.select(
         *keep,
         "item_pos",
@@ -59,18 +60,19 @@ ALBUM_FIELDS = {
 }
 
 
-def project_albums(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """The five album columns per item; release_date stays text."""
+def project_albums(
+    snapshots: DataFrame, keep: list[str] | None = None, distinct: bool = False, columns: list[str] | None = None
+) -> DataFrame:
+    """The five album columns per item (or only ``columns``); release_date stays text."""
     keep = ["snapshot_id"] if keep is None else keep
-    return explode_item_fields(
-        snapshots, {name: item_array(path) for name, path in ALBUM_FIELDS.items()}, keep
-    )
+    wanted = {n: p for n, p in ALBUM_FIELDS.items() if columns is None or n in columns}
+    return explode_item_fields(snapshots, {n: item_array(p) for n, p in wanted.items()}, keep, distinct)
 
 
-def project_album_artists(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def project_album_artists(snapshots: DataFrame, keep: list[str] | None = None, distinct: bool = False) -> DataFrame:
     """One artist row per item: the first artist of the item's album."""
     keep = ["snapshot_id"] if keep is None else keep
-    rows = explode_item_fields(snapshots, {"album_artists": item_array("track.album.artists")}, keep)
+    rows = explode_item_fields(snapshots, {"album_artists": item_array("track.album.artists")}, keep, distinct)
     first = F.get(F.col("album_artists"), 0)
     return rows.select(
         *keep,
@@ -81,10 +83,10 @@ def project_album_artists(snapshots: DataFrame, keep: list[str] | None = None) -
     )
 
 
-def project_track_artists(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def project_track_artists(snapshots: DataFrame, keep: list[str] | None = None, distinct: bool = False) -> DataFrame:
     """One row per artist credited on each item's track, with its 0-based artist_pos."""
     keep = ["snapshot_id"] if keep is None else keep
-    rows = explode_item_fields(snapshots, {"artists": item_array("track.artists")}, keep)
+    rows = explode_item_fields(snapshots, {"artists": item_array("track.artists")}, keep, distinct)
     return rows.select(
         *keep, "item_pos", F.posexplode("artists").alias("artist_pos", "artist")
     ).select(

@@ -50,15 +50,25 @@ def item_count(items: Column | None = None) -> Column:
 
 
 def explode_item_fields(
-    snapshots: DataFrame, fields: dict[str, Column], keep: list[str] | None = None
+    snapshots: DataFrame,
+    fields: dict[str, Column],
+    keep: list[str] | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """One row per item: ``keep`` columns, 0-based ``item_pos`` and ``fields``.
 
     Each field is an array aligned with ``items`` (see :func:`item_array`).
-    Snapshots whose items are null or empty give no rows.
+    Snapshots whose items are null or empty give no rows.  With ``distinct``,
+    landing copies are removed after the items are narrowed to ``fields``, so
+    the dedup shuffle and the scan carry only those fields.
     """
     keep = ["snapshot_id"] if keep is None else keep
-    zipped = F.arrays_zip(*[arr.alias(name) for name, arr in fields.items()])
-    return snapshots.select(*keep, F.posexplode(zipped).alias("item_pos", "_item")).select(
+    zipped = snapshots.select(
+        *dict.fromkeys(["snapshot_id", *keep]) if distinct else keep,
+        F.arrays_zip(*[arr.alias(name) for name, arr in fields.items()]).alias("_items"),
+    )
+    if distinct:
+        zipped = distinct_snapshots(zipped)
+    return zipped.select(*keep, F.posexplode("_items").alias("item_pos", "_item")).select(
         *keep, "item_pos", *[F.col("_item").getField(name).alias(name) for name in fields]
     )

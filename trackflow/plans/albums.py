@@ -11,8 +11,8 @@ from trackflow.plans.flatten import albums_batch
 from trackflow.plans.tables import snapshots
 
 
-def _albums(spark: SparkSession, root: str) -> DataFrame:
-    return albums_batch(snapshots(spark, root))
+def _albums(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    return albums_batch(snapshots(spark, root), columns)
 
 
 def albums_per_release_date(spark: SparkSession, root: str) -> DataFrame:
@@ -20,18 +20,21 @@ def albums_per_release_date(spark: SparkSession, root: str) -> DataFrame:
 
     '1999' and '1999-01-01' count on the same day; unparseable dates are left out.
     """
-    albums = _albums(spark, root).select(partial_date("release_date").alias("release_date"))
+    albums = _albums(spark, root, ["album_id", "release_date"]).select(
+        partial_date("release_date").alias("release_date")
+    )
     return value_counts(albums, "release_date", count_name="albums")
 
 
 def release_date_counts(spark: SparkSession, root: str) -> DataFrame:
     """Albums per release-date text exactly as given, nulls left out."""
-    return value_counts(_albums(spark, root).select("release_date"), "release_date", count_name="albums")
+    albums = _albums(spark, root, ["album_id", "release_date"])
+    return value_counts(albums.select("release_date"), "release_date", count_name="albums")
 
 
 def partial_dates(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Each album's release date text and its parsed date (null, or failure if strict)."""
-    return _albums(spark, root).select(
+    return _albums(spark, root, ["album_id", "release_date"]).select(
         "album_id",
         F.col("release_date").alias("release_text"),
         partial_date("release_date", strict=strict).alias("release_date"),
@@ -40,7 +43,7 @@ def partial_dates(spark: SparkSession, root: str, strict: bool = False) -> DataF
 
 def cast_release_dates_if_all_parse(spark: SparkSession, root: str) -> DataFrame:
     """The release-date column converted to dates only if every value parses."""
-    albums = _albums(spark, root)
+    albums = _albums(spark, root, ["album_id", "release_date"])
     value, converted = cast_if_all_parse(albums, "release_date")
     return albums.select("album_id", value.alias("release_value"), converted.alias("converted"))
 

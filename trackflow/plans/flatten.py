@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.functions import first_field, nested_field
+from trackflow.functions import first_field
 from trackflow.operators import dedup, project
 from trackflow.operators.profile import table_counts
 from trackflow.operators.snapshots import distinct_snapshots, explode_item_fields, item_array
 from trackflow.plans.tables import snapshots
+from trackflow.schemas import SNAPSHOT_ITEM_HEADS
 
 
 def _distinct(spark: SparkSession, root: str) -> DataFrame:
@@ -18,46 +19,49 @@ def _distinct(spark: SparkSession, root: str) -> DataFrame:
 
 def explode_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per playlist item of every distinct snapshot, with its 0-based position."""
-    return project.explode_items(_distinct(spark, root))
+    return project.explode_items(snapshots(spark, root, SNAPSHOT_ITEM_HEADS), distinct=True)
 
 
 def project_songs(spark: SparkSession, root: str) -> DataFrame:
     """Items flattened to the eight song columns; the artist is the album's first artist."""
-    return project.project_songs(_distinct(spark, root))
+    return project.project_songs(snapshots(spark, root), distinct=True)
 
 
 def project_albums(spark: SparkSession, root: str) -> DataFrame:
     """Items flattened to the five album columns."""
-    return project.project_albums(_distinct(spark, root))
+    return project.project_albums(snapshots(spark, root), distinct=True)
 
 
 def project_track_artists(spark: SparkSession, root: str) -> DataFrame:
     """One row per artist credited on each item's track."""
-    return project.project_track_artists(_distinct(spark, root))
+    return project.project_track_artists(snapshots(spark, root), distinct=True)
 
 
 def project_album_artists(spark: SparkSession, root: str) -> DataFrame:
     """One row per item for the first artist of its album."""
-    return project.project_album_artists(_distinct(spark, root))
+    return project.project_album_artists(snapshots(spark, root), distinct=True)
 
 
 def nested_field_values(spark: SparkSession, root: str) -> DataFrame:
     """Song link, album link and album name of each item; null where a level is missing."""
-    rows = explode_item_fields(_distinct(spark, root), {"track": item_array("track")})
-    return rows.select(
-        "snapshot_id",
-        "item_pos",
-        nested_field("track", "external_urls.web").alias("song_url"),
-        nested_field("track", "album.external_urls.web").alias("album_url"),
-        nested_field("track", "album.name").alias("album_name"),
+    rows = explode_item_fields(
+        snapshots(spark, root),
+        {
+            "song_url": item_array("track.external_urls.web"),
+            "album_url": item_array("track.album.external_urls.web"),
+            "album_name": item_array("track.album.name"),
+        },
+        distinct=True,
     )
+    return rows.select("snapshot_id", "item_pos", "song_url", "album_url", "album_name")
 
 
 def array_first_values(spark: SparkSession, root: str) -> DataFrame:
     """First track artist and first album artist of each item, and the track's artist count."""
     rows = explode_item_fields(
-        _distinct(spark, root),
+        snapshots(spark, root),
         {"artists": item_array("track.artists"), "album_artists": item_array("track.album.artists")},
+        distinct=True,
     )
     return rows.select(
         "snapshot_id",
@@ -70,17 +74,17 @@ def array_first_values(spark: SparkSession, root: str) -> DataFrame:
 
 def songs_first_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Within each snapshot, the first song row per song_id."""
-    return dedup.songs_first_per_snapshot(_distinct(spark, root))
+    return dedup.songs_first_per_snapshot(snapshots(spark, root), distinct=True)
 
 
 def albums_first_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Within each snapshot, the first album row per album_id."""
-    return dedup.albums_first_per_snapshot(_distinct(spark, root))
+    return dedup.albums_first_per_snapshot(snapshots(spark, root), distinct=True)
 
 
 def artists_first_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Within each snapshot, the first credited track artist per artist_id."""
-    return dedup.artists_first_per_snapshot(_distinct(spark, root))
+    return dedup.artists_first_per_snapshot(snapshots(spark, root), distinct=True)
 
 
 # Batch dedup: copies of a snapshot give identical candidate rows, so the
@@ -91,8 +95,9 @@ def songs_batch(snaps: DataFrame) -> DataFrame:
     return dedup.earliest_per_key(project.project_songs(snaps), "song_id")
 
 
-def albums_batch(snaps: DataFrame) -> DataFrame:
-    return dedup.earliest_per_key(project.project_albums(snaps), "album_id")
+def albums_batch(snaps: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Batch albums; ``columns`` narrows the album fields carried through the dedup."""
+    return dedup.earliest_per_key(project.project_albums(snaps, columns=columns), "album_id")
 
 
 def artists_batch(snaps: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from trackflow.operators.snapshots import (
     landing_copies,
 )
 from trackflow.plans.tables import playlists, snapshots
+from trackflow.schemas import SNAPSHOT_TRACK_STATS
 
 # Ordering work per playlist is split by capture day so no single task holds a hot playlist.
 DAY_SECONDS = 86_400
@@ -39,7 +40,7 @@ def snapshot_stats(spark: SparkSession, root: str) -> DataFrame:
     Everything is computed inside each snapshot row; only the small result
     rows are deduplicated by snapshot_id.
     """
-    snaps = snapshots(spark, root)
+    snaps = snapshots(spark, root, SNAPSHOT_TRACK_STATS)
     ids = item_array("track.id")
     non_null = F.filter(ids, lambda x: x.isNotNull())
     distinct_songs = F.coalesce(F.size(F.array_distinct(non_null)), F.lit(0)).cast("bigint")

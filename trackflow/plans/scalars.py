@@ -17,12 +17,12 @@ from trackflow.functions import (
 from trackflow.operators import project
 from trackflow.operators.snapshots import distinct_snapshots
 from trackflow.plans.tables import playlists, snapshots
-from trackflow.schemas import ITEMS
+from trackflow.schemas import ITEMS, SNAPSHOT_ITEM_HEADS
 
 
 def item_timestamps(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Each item's added_at text parsed into a UTC instant."""
-    items = project.explode_items(distinct_snapshots(snapshots(spark, root).select("snapshot_id", "items")))
+    items = project.explode_items(snapshots(spark, root, SNAPSHOT_ITEM_HEADS), distinct=True)
     return items.select("snapshot_id", "item_pos", "added_at", iso_timestamp("added_at", strict).alias("added_ts"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from trackflow.schemas import PLAYLIST, SNAPSHOT, STORED_FILE
 from trackflow.session import use_utc
@@ -14,10 +15,14 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """playlist_snapshots, read with the declared nested schema."""
+def snapshots(spark: SparkSession, root: str, schema: T.StructType = SNAPSHOT) -> DataFrame:
+    """playlist_snapshots, read with the declared nested schema (or a narrower one).
+
+    A narrower declared schema lets Parquet read only the listed leaves while
+    still telling a null struct from a struct of nulls.
+    """
     use_utc(spark)
-    return spark.read.schema(SNAPSHOT).parquet(table_path(root, "playlist_snapshots"))
+    return spark.read.schema(schema).parquet(table_path(root, "playlist_snapshots"))
 
 
 def playlists(spark: SparkSession, root: str) -> DataFrame:

@@ -63,6 +63,47 @@ SNAPSHOT = T.StructType(
     ]
 )
 
+# Snapshots with each item narrowed to its added_at and track id: enough to
+# tell null tracks apart without reading the rest of the track.
+SNAPSHOT_ITEM_HEADS = T.StructType(
+    [f for f in SNAPSHOT.fields if f.name != "items"]
+    + [
+        T.StructField(
+            "items",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("added_at", T.StringType()),
+                        T.StructField("track", T.StructType([T.StructField("id", T.StringType())])),
+                    ]
+                )
+            ),
+        )
+    ]
+)
+
+# Snapshots with each track narrowed to its id and duration (per-snapshot stats).
+SNAPSHOT_TRACK_STATS = T.StructType(
+    [f for f in SNAPSHOT.fields if f.name != "items"]
+    + [
+        T.StructField(
+            "items",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField(
+                            "track",
+                            T.StructType(
+                                [T.StructField("id", T.StringType()), T.StructField("duration_ms", T.LongType())]
+                            ),
+                        )
+                    ]
+                )
+            ),
+        )
+    ]
+)
+
 # The playlist-items document of the web API, as found in raw-zone files.
 # Unknown fields are ignored by the JSON reader.
 RAW_DOCUMENT = T.StructType(
