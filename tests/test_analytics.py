@@ -203,3 +203,21 @@ def test_landing_round_trips_every_value(spark, data_root, dataset, tmp_path):
     assert rendered(landed) == rendered(want)
     with pytest.raises(Exception):
         land_snapshots(snaps, str(tmp_path / "raw"), "2030-01-02 03:04:05.123456")
+
+
+@pytest.mark.parametrize("dataset", ["odd"])
+def test_keyed_merge_is_idempotent_and_order_free(spark, data_root, dataset, tmp_path):
+    from trackflow.sources.keyed import merge_into, read_current
+
+    root = _root(data_root, dataset)
+    snaps = snapshots(spark, root).select("snapshot_id", "captured_at", "landed_at", "items")
+    newest_first = snaps.orderBy(F.desc("landed_at")).randomSplit([0.5, 0.5], seed=3)
+    table = str(tmp_path / "songs")
+    for part in newest_first:
+        merge_into(spark, table, part, "songs")
+    merge_into(spark, table, snaps, "songs")
+    stepwise = read_current(spark, table, "songs")
+    once_table = str(tmp_path / "songs_once")
+    merge_into(spark, once_table, snaps, "songs")
+    once = read_current(spark, once_table, "songs")
+    assert stepwise.exceptAll(once).count() == 0 and once.exceptAll(stepwise).count() == 0

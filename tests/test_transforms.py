@@ -93,3 +93,16 @@ def test_dedup_is_idempotent_and_ignores_partitioning_and_copies(spark):
 
 def test_unused_album_fixture_is_consistent():
     assert AL1["artists"][0]["id"] == "AR1" and AL2["release_date"] == "1999"
+
+
+def test_normalize_presets_reproduce_both_transforms(spark):
+    from trackflow.operators.normalize import normalize
+
+    snaps = golden(spark)
+    per_snapshot = normalize(snaps, "snapshot")
+    batch = normalize(snaps, "batch")
+    assert [per_snapshot[t].count() for t in ("songs", "albums", "artists")] == [6, 5, 7]
+    assert [batch[t].count() for t in ("songs", "albums", "artists")] == [5, 4, 4]
+    dates = {r.album_id: r.release_date for r in per_snapshot["albums"].collect()}
+    assert dates["AL2"] == dt.date(1999, 1, 1) and dates["AL3"] == dt.date(2005, 7, 1)
+    assert {r.album_id: r.release_date for r in batch["albums"].collect()}["AL2"] == "1999"

@@ -204,31 +204,34 @@ def playlist_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def playlist_membership_spans(spark: SparkSession, root: str) -> DataFrame:
     """Per playlist and song: first and last capture listing it, how many captures listed it,
-    and how many captures of the playlist fell between (inclusive)."""
+    and how many captures of the playlist fell between (inclusive).
+
+    Each snapshot first gets its capture rank within its playlist (captures
+    before it, and up to it), computed per capture day with carried offsets;
+    the per-song spans then carry those ranks, so the capture count between
+    first and last sighting is a subtraction rather than a range join.
+    """
     sets = _song_sets(spark, root)
-    spans = (
-        sets.select("playlist_id", "captured_at", F.explode("songs").alias("song_id"))
-        .groupBy("playlist_id", "song_id")
-        .agg(
-            F.min("captured_at").alias("first_seen"),
-            F.max("captured_at").alias("last_seen"),
-            F.count(F.lit(1)).alias("captures"),
-        )
-    )
     ranks = running_count(sets, "playlist_id", "captured_at", _day_bucket("captured_at"))
-    first = ranks.select("playlist_id", F.col("captured_at").alias("first_seen"), F.col("n").alias("n_first"), F.col("upto").alias("upto_first"))
-    last = ranks.select("playlist_id", F.col("captured_at").alias("last_seen"), F.col("upto").alias("upto_last"))
-    return (
-        spans.join(first, ["playlist_id", "first_seen"])
-        .join(last, ["playlist_id", "last_seen"])
-        .select(
-            "playlist_id",
-            "song_id",
-            "first_seen",
-            "last_seen",
-            "captures",
-            (F.col("upto_last") - F.col("upto_first") + F.col("n_first")).cast("bigint").alias("playlist_captures"),
-        )
+    listed = sets.join(ranks, ["playlist_id", "captured_at"]).select(
+        "playlist_id",
+        "captured_at",
+        (F.col("upto") - F.col("n")).alias("before"),
+        "upto",
+        F.explode("songs").alias("song_id"),
+    )
+    spans = listed.groupBy("playlist_id", "song_id").agg(
+        F.min(F.struct("captured_at", "before")).alias("first"),
+        F.max(F.struct("captured_at", "upto")).alias("last"),
+        F.count(F.lit(1)).alias("captures"),
+    )
+    return spans.select(
+        "playlist_id",
+        "song_id",
+        F.col("first.captured_at").alias("first_seen"),
+        F.col("last.captured_at").alias("last_seen"),
+        "captures",
+        (F.col("last.upto") - F.col("first.before")).cast("bigint").alias("playlist_captures"),
     )
 
 

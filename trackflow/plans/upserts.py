@@ -1,30 +1,35 @@
-"""Current songs, albums and artists tables merged from all captures."""
+"""Current songs, albums and artists tables, merged from all captures into keyed tables."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trackflow.operators import merge
-from trackflow.operators.snapshots import distinct_snapshots
 from trackflow.plans.tables import snapshots
+from trackflow.session import scratch_dir
+from trackflow.sources.keyed import merge_into, read_current
 
 
-def _snaps(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_snapshots(snapshots(spark, root).select("snapshot_id", "captured_at", "items"))
+def _merged(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    table = os.path.join(scratch_dir(spark, "current"), entity)
+    snaps = snapshots(spark, root).select("snapshot_id", "captured_at", "items")
+    merge_into(spark, table, snaps, entity)
+    # A rerun over the same snapshots merges nothing new.
+    merge_into(spark, table, snaps, entity)
+    return read_current(spark, table, entity)
 
 
 def upsert_songs(spark: SparkSession, root: str) -> DataFrame:
     """One row per song: values of its latest capture, first and last capture, captures."""
-    summary = merge.song_summary(_snaps(spark, root))
-    return merge.current_view(summary, "song_id", merge.SONG_VALUES).withColumn("captures", F.col("captures").cast("bigint"))
+    return _merged(spark, root, "songs")
 
 
 def upsert_albums(spark: SparkSession, root: str) -> DataFrame:
     """One row per album: values of its latest capture, first and last capture."""
-    return merge.current_view(merge.album_summary(_snaps(spark, root)), "album_id", merge.ALBUM_VALUES)
+    return _merged(spark, root, "albums")
 
 
 def upsert_artists(spark: SparkSession, root: str) -> DataFrame:
     """One row per credited track artist: name and link of its latest credit, first and last capture."""
-    return merge.current_view(merge.artist_summary(_snaps(spark, root)), "artist_id", merge.ARTIST_VALUES)
+    return _merged(spark, root, "artists")
