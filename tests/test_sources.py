@@ -136,3 +136,20 @@ def test_staged_file_verdicts_agree_with_a_real_load(spark, data_root):
     verdicts = {r.path: (r.table_name, r.status, r.records) for r in files.staged_file_verdicts(spark, root).collect()}
     loaded = {r.path: (r.table_name, r.status, r.rows_loaded) for r in files.bulk_load_tables(spark, root).collect()}
     assert verdicts == loaded
+
+
+def test_spread_by_splits_only_hot_values(spark):
+    from trackflow.sources.sinks import spread_by
+
+    # One hot artist with 50 rows, ten artists with 1 row, and a null artist with 30 rows.
+    rows = [("hot", i) for i in range(50)] + [(f"a{i}", i) for i in range(10)] + [(None, i) for i in range(30)]
+    df = spark.createDataFrame(rows, "artist_id string, n int")
+    spread = spread_by(df, ["artist_id"], rows_per_task=5)
+    per_task = spread.groupBy(F.spark_partition_id().alias("p"), "artist_id").count().collect()
+    tasks = {}
+    for r in per_task:
+        tasks.setdefault(r.artist_id, []).append(r["count"])
+    assert sum(tasks["hot"]) == 50 and len(tasks["hot"]) >= 3
+    assert sum(tasks[None]) == 30 and len(tasks[None]) >= 3
+    assert all(len(tasks[f"a{i}"]) == 1 for i in range(10))
+    assert spread.count() == df.count()

@@ -69,6 +69,10 @@ def explode_item_fields(
     )
     if distinct:
         zipped = distinct_snapshots(zipped)
-    return zipped.select(*keep, F.posexplode("_items").alias("item_pos", "_item")).select(
-        *keep, "item_pos", *[F.col("_item").getField(name).alias(name) for name in fields]
+    # The outer form plus a null filter keeps the optimizer from inferring a
+    # size(...) > 0 filter that would build every zipped array a second time.
+    return (
+        zipped.select(*keep, F.posexplode_outer("_items").alias("item_pos", "_item"))
+        .where(F.col("item_pos").isNotNull())
+        .select(*keep, "item_pos", *[F.col("_item").getField(name).alias(name) for name in fields])
     )
