@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackflow.operators.quality import quality_report
+from trackflow.operators.quality import quality_report, require
 from trackflow.plans.quality import RULES
 from trackflow.plans.tables import raw_files, staged_files
 from trackflow.schemas import ENTITIES, SONG_COLUMNS
@@ -75,14 +75,21 @@ def read_staged_csv(spark: SparkSession, root: str) -> DataFrame:
     return explode_rows(parse_bodies(files, SONG_COLUMNS, LOAD_FORMAT))
 
 
-def quality_check_run(spark: SparkSession, root: str) -> DataFrame:
-    """The nine checks on the newest staged CSV file of songs, albums and artists."""
+def quality_check_run(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
+    """The nine checks on the newest staged CSV file of songs, albums and artists.
+
+    ``fail_on_error`` raises after all nine checks ran if any failed.
+    """
     tables = {}
     for name, (table, columns, _key, _required) in ENTITIES.items():
         text_columns = [(c, T.StringType()) for c, _ in columns]
         parsed = parse_bodies(_newest_csv(spark, root, warehouse.STAGES[table]), text_columns, CHECKER_FORMAT)
         tables[name] = (explode_rows(parsed, keep=[]), RULES[name])
-    return quality_report(tables)
+    report = quality_report(tables)
+    if fail_on_error:
+        report = report.persist()
+        require(report)
+    return report
 
 
 def bulk_load_tables(spark: SparkSession, root: str) -> DataFrame:
