@@ -106,3 +106,16 @@ def test_normalize_presets_reproduce_both_transforms(spark):
     dates = {r.album_id: r.release_date for r in per_snapshot["albums"].collect()}
     assert dates["AL2"] == dt.date(1999, 1, 1) and dates["AL3"] == dt.date(2005, 7, 1)
     assert {r.album_id: r.release_date for r in batch["albums"].collect()}["AL2"] == "1999"
+
+
+def test_duplicate_surplus_equals_rows_removed_by_batch_dedup(spark, data_root):
+    import os
+
+    from trackflow.operators.quality import duplicate_check
+    from trackflow.plans.tables import snapshots
+
+    snaps = snapshots(spark, os.path.join(data_root, "odd"))
+    rows = project.project_songs(snaps)
+    kept = dedup.earliest_per_key(rows, "song_id")
+    surplus = duplicate_check({"songs": (rows, "song_id")}).first().surplus
+    assert surplus == rows.count() - kept.count()
