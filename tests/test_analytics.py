@@ -221,3 +221,27 @@ def test_keyed_merge_is_idempotent_and_order_free(spark, data_root, dataset, tmp
     merge_into(spark, once_table, snaps, "songs")
     once = read_current(spark, once_table, "songs")
     assert stepwise.exceptAll(once).count() == 0 and once.exceptAll(stepwise).count() == 0
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_items_json_round_trips_for_every_snapshot(spark, data_root, dataset):
+    from trackflow.plans import scalars
+
+    root = _root(data_root, dataset)
+    out = scalars.items_json_roundtrip(spark, root)
+    rows = out.collect()
+    _, distinct = duckdb_rows(root, "SELECT count(DISTINCT snapshot_id) FROM playlist_snapshots")
+    assert len(rows) == distinct[0][0] == len({r.snapshot_id for r in rows})
+    assert all(r.roundtrip_equal for r in rows)
+
+
+def test_concurrent_batch_runs_each_write_a_full_run(spark, data_root):
+    from trackflow.plans import writes
+
+    root = _root(data_root, "odd")
+    single = {r.entity: r.rows for r in writes.batch_transform_parquet(spark, root).collect()}
+    runs = {}
+    for r in writes.concurrent_batch_runs(spark, root).collect():
+        runs.setdefault(r.run, {})[r.entity] = r.rows
+    assert sorted(runs) == ["1", "2", "3"]
+    assert all(counts == single for counts in runs.values())

@@ -33,13 +33,14 @@ def playlist_url_ids(spark: SparkSession, root: str) -> DataFrame:
 def items_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Each snapshot's items as JSON text, and whether parsing it back loses nothing.
 
-    The JSON is produced per copy (map side) and only the snapshot_id dedup shuffles.
+    Landing copies are removed first, so the serialisation and parse run once
+    per snapshot, spread over the post-shuffle partitions.
     """
-    rows = snapshots(spark, root).select("snapshot_id", to_json_text("items").alias("items_json"), "items")
-    checked = rows.select(
+    rows = distinct_snapshots(snapshots(spark, root).select("snapshot_id", "items"))
+    with_json = rows.select("snapshot_id", "items", to_json_text("items").alias("items_json"))
+    return with_json.select(
         "snapshot_id", "items_json", json_roundtrip_equal("items", "items_json", ITEMS).alias("roundtrip_equal")
     )
-    return distinct_snapshots(checked)
 
 
 def capture_stamps(spark: SparkSession, root: str) -> DataFrame:
