@@ -119,16 +119,25 @@ def artists_dedup_batch(spark: SparkSession, root: str) -> DataFrame:
     return artists_batch(snapshots(spark, root))
 
 
+def snapshot_key_pairs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Distinct (snapshot_id, key) pairs of each per-snapshot output.
+
+    The per-snapshot transform keeps exactly one row per such pair, so its row
+    counts and key sets need only these narrow pairs, not the kept rows.
+    """
+    snaps = snapshots(spark, root)
+    pairs = {
+        "songs": explode_item_fields(snaps, {"song_id": item_array("track.id")}, distinct=True),
+        "albums": explode_item_fields(snaps, {"album_id": item_array("track.album.id")}, distinct=True),
+        "artists": project.project_track_artists(snaps, distinct=True),
+    }
+    keys = {"songs": "song_id", "albums": "album_id", "artists": "artist_id"}
+    return {name: df.select("snapshot_id", keys[name]).distinct() for name, df in pairs.items()}
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows each entity accumulates when every snapshot's deduplicated output is appended."""
-    snaps = _distinct(spark, root)
-    return table_counts(
-        {
-            "songs": dedup.songs_first_per_snapshot(snaps),
-            "albums": dedup.albums_first_per_snapshot(snaps),
-            "artists": dedup.artists_first_per_snapshot(snaps),
-        }
-    )
+    return table_counts(snapshot_key_pairs(spark, root))
 
 
 def orphan_song_artists(spark: SparkSession, root: str) -> DataFrame:
@@ -159,18 +168,22 @@ def _missing(songs: DataFrame, refs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def referential_check(spark: SparkSession, root: str) -> DataFrame:
-    """Song references with no album or artist row, for the batch and per-snapshot transforms."""
+    """Song references with no album or artist row, for the batch and per-snapshot transforms.
+
+    Only the referencing columns of the kept song rows and the key sets of
+    albums and artists are computed, which is all the check reads.
+    """
     all_snaps = snapshots(spark, root)
-    songs_b, albums_b, artists_b = songs_batch(all_snaps), albums_batch(all_snaps), artists_batch(all_snaps)
-    snaps = _distinct(spark, root)
-    songs_s = dedup.songs_first_per_snapshot(snaps)
-    albums_s = dedup.albums_first_per_snapshot(snaps)
-    artists_s = dedup.artists_first_per_snapshot(snaps)
+    songs_b = dedup.earliest_per_key(project.project_songs(all_snaps), "song_id", columns=["album_id", "artist_id"])
+    album_keys_b = project.project_albums(all_snaps, columns=["album_id"]).select("album_id")
+    artist_keys_b = project.project_album_artists(all_snaps).select("artist_id")
+    songs_s = dedup.songs_first_per_snapshot(all_snaps, distinct=True)
+    keys_s = snapshot_key_pairs(spark, root)
     parts = [
-        ("batch", "album_id", _missing(songs_b, albums_b, ["album_id"])),
-        ("batch", "artist_id", _missing(songs_b, artists_b, ["artist_id"])),
-        ("snapshot", "album_id", _missing(songs_s, albums_s, ["snapshot_id", "album_id"])),
-        ("snapshot", "artist_id", _missing(songs_s, artists_s, ["snapshot_id", "artist_id"])),
+        ("batch", "album_id", _missing(songs_b, album_keys_b, ["album_id"])),
+        ("batch", "artist_id", _missing(songs_b, artist_keys_b, ["artist_id"])),
+        ("snapshot", "album_id", _missing(songs_s, keys_s["albums"], ["snapshot_id", "album_id"])),
+        ("snapshot", "artist_id", _missing(songs_s, keys_s["artists"], ["snapshot_id", "artist_id"])),
     ]
     out = None
     for transform, reference, df in parts:
