@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackflow.functions.text import CHECKER_NULL_TOKENS
+from trackflow.operators.once import evaluate_once
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+(?:\\r?\\n|$)"
@@ -55,18 +56,6 @@ def _records(matches: Column) -> Column:
     return F.when(F.element_at(matches, -1) == "", trimmed).otherwise(matches)
 
 
-def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
-    """Evaluate ``exprs`` once per row.
-
-    A one-element generator keeps the optimizer from inlining the expressions
-    into later higher-order functions, where they would run once per element.
-    """
-    packed = F.struct(*[e.alias(n) for n, e in exprs.items()])
-    return df.select(*keep, F.explode(F.array(packed)).alias("_once")).select(
-        *keep, *[F.col(f"_once.{n}").alias(n) for n in exprs]
-    )
-
-
 def _fields(record: Column) -> Column:
     line = F.regexp_replace(record, r"\r?\n$", "")
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
@@ -92,8 +81,8 @@ def parse_bodies(files: DataFrame, columns: list[tuple[str, T.DataType]], fmt: C
     """
     names = [n for n, _ in columns]
     keep = files.columns
-    matched = _once(files, keep, _m=F.regexp_extract_all(F.col("body"), F.lit(_RECORD), 0))
-    parsed = _once(
+    matched = evaluate_once(files, keep, _m=F.regexp_extract_all(F.col("body"), F.lit(_RECORD), 0))
+    parsed = evaluate_once(
         matched,
         keep,
         _exact=F.array_join(F.col("_m"), "") == F.col("body"),
