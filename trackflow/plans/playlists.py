@@ -343,3 +343,28 @@ def artist_song_counts(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_copies(spark: SparkSession, root: str) -> DataFrame:
     """snapshot_id, playlist_id, captured_at, landed_at and how many copies landed."""
     return landing_copies(snapshots(spark, root).select("snapshot_id", "playlist_id", "captured_at", "landed_at"))
+
+
+def artist_popularity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per credited track artist and capture day: items crediting them and their mean popularity.
+
+    Over distinct snapshots; an artist credited twice on one track counts
+    that item once; items without popularity count as items but not in the mean.
+    """
+    rows = explode_item_fields(
+        snapshots(spark, root),
+        {
+            "artist_ids": F.transform(item_array("track.artists"), lambda a: a.getField("id")),
+            "popularity": item_array("track.popularity"),
+        },
+        keep=["snapshot_id", "captured_at"],
+        distinct=True,
+    )
+    credits = rows.select(
+        F.to_date("captured_at").alias("day"),
+        "popularity",
+        F.explode(F.array_distinct(F.filter("artist_ids", lambda x: x.isNotNull()))).alias("artist_id"),
+    )
+    return credits.groupBy("artist_id", "day").agg(
+        F.count(F.lit(1)).alias("items"), F.avg("popularity").alias("avg_popularity")
+    )
