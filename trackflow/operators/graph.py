@@ -47,6 +47,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalize(out)
 
 
+def _differ(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two edge sets of equal size differ: one full outer join, stopped at the first difference."""
+    joined = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["src", "dst"], "full_outer")
+    return joined.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """node, component, size: component is the smallest node of its connected component.
 
@@ -56,11 +62,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     checkpoint_root(nodes.sparkSession)
     current = _normalize(edges).checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt_size = nxt.count()
+        changed = nxt_size != size or _differ(current, nxt)
+        current, size = nxt, nxt_size
+        if not changed:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
