@@ -20,8 +20,14 @@ def jobs() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "root"]:
+            sig = inspect.signature(fn)
+            returns_frame = str(sig.return_annotation) == "DataFrame"
+            if (
+                fn.__module__ == module.__name__
+                and not name.startswith("_")
+                and list(sig.parameters)[:2] == ["spark", "root"]
+                and returns_frame
+            ):
                 found[name] = fn
     return found
 
