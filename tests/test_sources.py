@@ -25,6 +25,7 @@ def _parse(spark, body, fmt=LOAD_FORMAT, columns=IV):
 
 
 def test_load_format_quotes_nulls_and_spaces(spark):
+    # A made-up file exercising quoting, line breaks, spaces and null markers.
     body = 'i,v\n1,"a ""q"", b"\n2,"line\nbreak"\n3, pad \n4,b\\s\n5,\n6,NULL\n7,null\n8,""\n9,NA\n,x\r\n11.0,"NULL"\n'
     status, rows = _parse(spark, body)
     assert status == "loaded"
@@ -48,6 +49,7 @@ def test_index_column_is_dropped(spark):
     "body", ["i,v\n1,x,extra\n", 'i,v\n1,"unclosed\n', "i,v\n1.5,x\n", "i,v\nabc,x\n", 'i,v\n1,x"y\n', "i,v\n1\n"]
 )
 def test_load_format_rejects_whole_files(spark, body):
+    # Deliberately broken files, made up for the test.
     assert _parse(spark, body) == ("rejected", [])
 
 
@@ -56,6 +58,7 @@ def test_header_only_file_loads_no_rows(spark):
 
 
 def test_raw_documents_framing(spark):
+    # Made-up documents; cut.json and note.json are deliberately broken.
     one = '{"href": "a", "total": 2, "items": [{"added_at": "x", "track": null}, {"added_at": "\\u00e9"}]}'
     pretty = '{\n  "href": "b",\n  "items": []\n}\n'
     files = spark.createDataFrame(
@@ -99,6 +102,7 @@ def test_latest_file_breaks_ties_by_path(spark):
 
 
 def test_warehouse_loads_each_file_once(spark):
+    # Made-up staged files; bad.csv is deliberately short a field.
     wh = tempfile.mkdtemp(prefix="warehouse-")
     first = spark.createDataFrame(
         [
