@@ -368,3 +368,30 @@ def artist_popularity_daily(spark: SparkSession, root: str) -> DataFrame:
     return credits.groupBy("artist_id", "day").agg(
         F.count(F.lit(1)).alias("items"), F.avg("popularity").alias("avg_popularity")
     )
+
+
+def playlist_churn_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Per playlist and week (Monday start, UTC): songs added, removed and retained between the
+    week's first and last capture, over distinct snapshots with non-null items.
+
+    The first and last capture of each week are a partial-aggregated min and
+    max over (captured_at, snapshot_id, song set), so no snapshot's items are
+    regrouped; the set differences are computed inside the two arrays.
+    """
+    sets = _song_sets(spark, root).withColumn("week", F.date_trunc("week", "captured_at").cast("date"))
+    ends = sets.groupBy("playlist_id", "week").agg(
+        F.min(F.struct("captured_at", "snapshot_id", "songs")).alias("first"),
+        F.max(F.struct("captured_at", "snapshot_id", "songs")).alias("last"),
+        F.count(F.lit(1)).alias("captures"),
+    )
+    first, last = F.col("first.songs"), F.col("last.songs")
+    return ends.select(
+        "playlist_id",
+        "week",
+        "captures",
+        F.col("first.snapshot_id").alias("first_snapshot_id"),
+        F.col("last.snapshot_id").alias("last_snapshot_id"),
+        F.size(F.array_except(last, first)).cast("bigint").alias("added"),
+        F.size(F.array_except(first, last)).cast("bigint").alias("removed"),
+        F.size(F.array_intersect(first, last)).cast("bigint").alias("retained"),
+    )
