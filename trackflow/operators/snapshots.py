@@ -43,6 +43,16 @@ def item_array(path: str = "") -> Column:
     return F.col(f"items.{path}") if path else F.col("items")
 
 
+def length_or_null(arr: Column) -> Column:
+    """Number of elements, null for a null array, whatever the session's legacy size setting."""
+    return F.when(arr.isNotNull(), F.size(arr))
+
+
+def length_or_zero(arr: Column) -> Column:
+    """Number of elements, 0 for a null array."""
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+
+
 def item_count(items: Column | None = None) -> Column:
     """Number of items; 0 when the list is null or empty."""
     items = F.col("items") if items is None else items

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackflow.functions import first_field
 from trackflow.operators import dedup, project
 from trackflow.operators.profile import table_counts
-from trackflow.operators.snapshots import distinct_snapshots, explode_item_fields, item_array
+from trackflow.operators.snapshots import distinct_snapshots, explode_item_fields, item_array, length_or_null
 from trackflow.plans.tables import snapshots
 from trackflow.schemas import SNAPSHOT_ITEM_HEADS
 
@@ -68,7 +68,7 @@ def array_first_values(spark: SparkSession, root: str) -> DataFrame:
         "item_pos",
         first_field("artists", "id").alias("first_track_artist_id"),
         first_field("album_artists", "id").alias("first_album_artist_id"),
-        F.size("artists").alias("artist_count"),
+        length_or_null(F.col("artists")).alias("artist_count"),
     )
 
 

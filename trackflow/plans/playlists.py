@@ -13,6 +13,7 @@ from trackflow.operators.snapshots import (
     item_array,
     item_count,
     landing_copies,
+    length_or_zero,
 )
 from trackflow.plans.tables import playlists, snapshots
 from trackflow.schemas import SNAPSHOT_TRACK_STATS
@@ -43,7 +44,7 @@ def snapshot_stats(spark: SparkSession, root: str) -> DataFrame:
     snaps = snapshots(spark, root, SNAPSHOT_TRACK_STATS)
     ids = item_array("track.id")
     non_null = F.filter(ids, lambda x: x.isNotNull())
-    distinct_songs = F.coalesce(F.size(F.array_distinct(non_null)), F.lit(0)).cast("bigint")
+    distinct_songs = length_or_zero(F.array_distinct(non_null)).cast("bigint")
     n = item_count()
     stats = snaps.select(
         "snapshot_id",
@@ -52,8 +53,8 @@ def snapshot_stats(spark: SparkSession, root: str) -> DataFrame:
         n.alias("items"),
         F.col("items").isNull().alias("items_null"),
         distinct_songs.alias("distinct_songs"),
-        (F.coalesce(F.size(non_null), F.lit(0)) - distinct_songs).cast("bigint").alias("repeated"),
-        F.coalesce(F.size(F.filter(item_array("track"), lambda t: t.isNull())), F.lit(0))
+        (length_or_zero(non_null) - distinct_songs).cast("bigint").alias("repeated"),
+        length_or_zero(F.filter(item_array("track"), lambda t: t.isNull()))
         .cast("bigint")
         .alias("null_tracks"),
         F.coalesce(
