@@ -32,23 +32,39 @@ def _summary(rows: DataFrame, key: str, order: list[Column], values: list[str],
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
+ENTITIES = {
+    # entity: (key, value columns, projection, extra ordering columns, whether captures are counted)
+    "songs": ("song_id", SONG_VALUES, project.project_songs, [], True),
+    "albums": ("album_id", ALBUM_VALUES, project.project_albums, [], False),
+    "artists": ("artist_id", ARTIST_VALUES, project.project_track_artists, ["artist_pos"], False),
+}
+
+
+def entity_rows(snapshots: DataFrame, entity: str) -> DataFrame:
+    """Projected rows of ``entity`` with snapshot_id and captured_at, non-null keys only."""
+    key, _values, projection, _extra, _captures = ENTITIES[entity]
+    rows = projection(snapshots, keep=["snapshot_id", "captured_at"])
+    return rows.where(F.col(key).isNotNull())
+
+
+def summarize_rows(rows: DataFrame, entity: str) -> DataFrame:
+    """One summary row per key of already projected ``rows``."""
+    key, values, _projection, extra, captures = ENTITIES[entity]
+    order = [F.col("captured_at"), F.col("snapshot_id"), -F.col("item_pos"), *[-F.col(c) for c in extra]]
+    return _summary(rows, key, order, values, with_captures=captures)
+
+
 def song_summary(snapshots: DataFrame) -> DataFrame:
     """Per song_id: latest values, first/last capture and captures over ``snapshots``."""
-    rows = project.project_songs(snapshots, keep=["snapshot_id", "captured_at"])
-    order = [F.col("captured_at"), F.col("snapshot_id"), -F.col("item_pos")]
-    return _summary(rows, "song_id", order, SONG_VALUES, with_captures=True)
+    return summarize_rows(entity_rows(snapshots, "songs"), "songs")
 
 
 def album_summary(snapshots: DataFrame) -> DataFrame:
-    rows = project.project_albums(snapshots, keep=["snapshot_id", "captured_at"])
-    order = [F.col("captured_at"), F.col("snapshot_id"), -F.col("item_pos")]
-    return _summary(rows, "album_id", order, ALBUM_VALUES, with_captures=False)
+    return summarize_rows(entity_rows(snapshots, "albums"), "albums")
 
 
 def artist_summary(snapshots: DataFrame) -> DataFrame:
-    rows = project.project_track_artists(snapshots, keep=["snapshot_id", "captured_at"])
-    order = [F.col("captured_at"), F.col("snapshot_id"), -F.col("item_pos"), -F.col("artist_pos")]
-    return _summary(rows, "artist_id", order, ARTIST_VALUES, with_captures=False)
+    return summarize_rows(entity_rows(snapshots, "artists"), "artists")
 
 
 def combine(current: DataFrame | None, delta: DataFrame, key: str) -> DataFrame:
