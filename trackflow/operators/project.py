@@ -37,18 +37,18 @@ SONG_FIELDS = {
 }
 
 
-def project_songs(snapshots: DataFrame, keep: list[str] | None = None, distinct: bool = False) -> DataFrame:
-    """The eight song columns per item; the artist is the album's first artist."""
+def project_songs(
+    snapshots: DataFrame, keep: list[str] | None = None, distinct: bool = False, columns: list[str] | None = None
+) -> DataFrame:
+    """The eight song columns per item (or only ``columns``); the artist is the album's first artist."""
     keep = ["snapshot_id"] if keep is None else keep
-    fields = {name: item_array(path) for name, path in SONG_FIELDS.items()}
-    fields["album_artists"] = item_array("track.album.artists")
+    wanted = [c for c in [*SONG_FIELDS, "artist_id"] if columns is None or c in columns]
+    fields = {name: item_array(path) for name, path in SONG_FIELDS.items() if name in wanted}
+    if "artist_id" in wanted:
+        fields["album_artists"] = item_array("track.album.artists")
     rows = explode_item_fields(snapshots, fields, keep, distinct)
-    return rows.select(
-        *keep,
-        "item_pos",
-        *SONG_FIELDS,
-        first_field("album_artists", "id").alias("artist_id"),
-    )
+    artist = [first_field("album_artists", "id").alias("artist_id")] if "artist_id" in wanted else []
+    return rows.select(*keep, "item_pos", *[c for c in SONG_FIELDS if c in wanted], *artist)
 
 
 ALBUM_FIELDS = {

@@ -174,7 +174,9 @@ def referential_check(spark: SparkSession, root: str) -> DataFrame:
     albums and artists are computed, which is all the check reads.
     """
     all_snaps = snapshots(spark, root)
-    songs_b = dedup.earliest_per_key(project.project_songs(all_snaps), "song_id", columns=["album_id", "artist_id"])
+    songs_b = dedup.earliest_per_key(
+        project.project_songs(all_snaps, columns=["song_id", "album_id", "artist_id"]), "song_id"
+    )
     album_keys_b = project.project_albums(all_snaps, columns=["album_id"]).select("album_id")
     artist_keys_b = project.project_album_artists(all_snaps).select("artist_id")
     songs_s = dedup.songs_first_per_snapshot(all_snaps, distinct=True)
