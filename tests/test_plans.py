@@ -54,3 +54,11 @@ def test_item_listing_reads_only_item_heads(spark, data_root):
 def test_upsert_plan_has_no_python(spark, data_root):
     plan = _plan(upserts.upsert_albums(spark, os.path.join(data_root, "sf0.001")))
     assert not [op for op in PYTHON_OPERATORS if op in plan]
+
+
+@pytest.mark.parametrize(
+    "job", [flatten.songs_first_per_snapshot, flatten.songs_dedup_batch, flatten.explode_items], ids=lambda j: j.__name__
+)
+def test_dedup_jobs_shuffle_once(spark, data_root, job):
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1
