@@ -396,3 +396,16 @@ def playlist_churn_weekly(spark: SparkSession, root: str) -> DataFrame:
         F.size(F.array_except(first, last)).cast("bigint").alias("removed"),
         F.size(F.array_intersect(first, last)).cast("bigint").alias("retained"),
     )
+
+
+def landing_delay_daily(spark: SparkSession, root: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per capture day (UTC): distinct snapshots, how many landed more than ``late_after_seconds``
+    after capture, and the mean and maximum landing delay in seconds."""
+    heads = _snapshot_heads(spark, root)
+    delay = (_micros("landed_at") - _micros("captured_at")) / F.lit(1_000_000)
+    return heads.groupBy(F.to_date("captured_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count_if(delay > F.lit(late_after_seconds)).alias("late"),
+        F.avg(delay).alias("avg_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
