@@ -140,8 +140,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     sent = rows.select("text", *exchange.ROW).mapInArrow(lambda b: _probe(b, window, buckets), exchange.schema(_SENT))
     hits = exchange.per_bucket(sent, _hit, "row_id long, row_hash int, number int")
     hits = hits.groupBy(*exchange.ROW).agg(F.collect_set("number").alias("numbers"))
-    near = rows.join(hits, exchange.ROW).select("text", *exchange.ROW, "numbers")
+    near = rows.join(hits, exchange.ROW)
     found = repeats.repeated_windows(near, lambda b, n: _around(b, window, n), first_stays=False)
-    return rows.join(found, exchange.ROW, "left").select("doc_id", "text", "starts", "counts").mapInArrow(
+    return rows.join(found, exchange.ROW, "left").select(exchange.doc_id(), "text", "starts", "counts").mapInArrow(
         lambda b: _without(b, window), "doc_id long, text string, n_words long, n_removed long"
     )

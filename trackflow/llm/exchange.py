@@ -16,26 +16,36 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW = ["row_id", "row_hash"]
+#: Stands for a missing document id in row keys; it sorts before all others.
+NO_ID = -(2**63)
 #: Hashes gathered before a task sends them on.
 FLUSH = 4_000_000
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets for the session's shuffle size; several per partition even out the load."""
-    return 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """One bucket per shuffle partition: a bucket then holds what a task is meant to hold."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """doc_id and text, with a never-null key to join results back by."""
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit(-(2**63))).alias("row_id"), F.hash("text").alias("row_hash")
+    """The texts with a never-null key to join results back by.
+
+    Joins that take all of these columns share one shuffle of the texts.
+    """
+    return docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("row_id"), F.hash("text").alias("row_hash"), "text"
     )
 
 
+def doc_id() -> Column:
+    """The document id that a row key was made from."""
+    return F.nullif("row_id", F.lit(NO_ID)).alias("doc_id")
+
+
 def cuts(h: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket's share of sorted hashes begins, and their number."""
     edges = np.array([-(-(b << 64) // buckets) for b in range(buckets)], dtype=np.uint64)

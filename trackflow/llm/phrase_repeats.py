@@ -1,7 +1,7 @@
 """Repeated byte strings by prefix-free parsing.
 
-A rolling hash over 8 bytes is the trigger: the position with the smallest hash among the
-next 64 (or as many as fit the string length) ends one phrase and starts the next.  Phrases
+A rolling hash over 8 bytes is the trigger: for strings of 100 bytes, the position with the
+smallest hash among 52 in a row ends one phrase and starts the next.  Phrases
 overlap, so that every string of the wanted length lies whole in exactly one phrase, and
 equal strings always lie at the same place of phrases with the same trigger text.  That
 splits suffix sorting in two:
@@ -28,6 +28,8 @@ from trackflow.llm import exchange, repeats, text
 from trackflow.session import checkpoint_root
 
 TRIGGER = 8
+#: Phrases are grouped by so many times TRIGGER bytes from their trigger on.
+GRAMS = 6
 _BYTE = text.mix(np.arange(1, 257, dtype=np.uint64))
 _SENT = ["group", "phrase", "id", "hash", "start", "n", "mixed", "old_id", "old_hash", "old_start", "old_n", "new_id", "new_hash", "new_start", "new_n"]
 _PARSED = ["old_id", "old_hash", "old_start", "old_n", "new_id", "new_hash", "new_start", "new_n"]
@@ -39,7 +41,7 @@ def parse(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
 
     A phrase serves the strings that start at its consecutive starts.
     """
-    reach = length - 3 * TRIGGER  # triggers looked at, so that 24 bytes from the trigger on lie in the string
+    reach = length - GRAMS * TRIGGER  # so that the grouped text after the trigger lies in the string
     codes = _BYTE[data]
     grams = text.roll(codes, TRIGGER)
     strings = text.roll(codes, length)
@@ -60,7 +62,7 @@ def parse(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
     # A phrase is given by its first and last string, which overlap, and the distance between them.
     phrase = text.mix(strings[start] * np.uint64(0x9E3779B97F4A7C15) + strings[start + n - 1] + n.astype(np.uint64))
     at = trigger[new]
-    group = text.mix(grams[at] * np.uint64(3) + grams[at + TRIGGER] * np.uint64(5) + grams[at + 2 * TRIGGER] * np.uint64(7))
+    group = text.mix(sum(grams[at + i * TRIGGER] * np.uint64(2 * i + 3) for i in range(GRAMS)))
     return start, n, group, phrase
 
 
@@ -189,12 +191,12 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A byte goes if a string of ``length`` bytes covers it that also starts earlier: in a
     document with a smaller id, or earlier in the same one.  Strings never cross documents
-    and are judged on the input; overlaps count.  ``length`` is from 40 to 255.  What is
+    and are judged on the input; overlaps count.  ``length`` is from 64 to 255.  What is
     kept can end inside a character, so it is binary.  Null texts are empty; a null id
     comes before all others; rows equal in id and text count as one document.
     """
-    if not 40 <= length <= 255:
-        raise ValueError("length must be from 40 to 255 bytes")
+    if not 64 <= length <= 255:
+        raise ValueError("length must be from 64 to 255 bytes")
     spark = docs.sparkSession
     checkpoint_root(spark)
     buckets = exchange.bucket_count(spark)
@@ -202,10 +204,10 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     sent = rows.select("text", *exchange.ROW).mapInArrow(lambda b: _send(b, length, buckets), exchange.schema(_SENT))
     parsed = exchange.per_bucket(sent, lambda t: _compare(t, buckets), exchange.schema(_PARSED))
     parsed = exchange.per_bucket(parsed, _per_document, _ROWS).checkpoint()
-    open_phrases = rows.join(parsed.where("not old"), exchange.ROW).select("text", *exchange.ROW, "starts", "counts")
+    open_phrases = rows.join(parsed.where("not old").drop("old"), exchange.ROW)
     found = repeats.repeated_windows(open_phrases, lambda b, n: _suffixes(b, length, n), first_stays=True)
     copies = parsed.where("old").select(*exchange.ROW, "starts", "counts")
     gone = copies.join(found.toDF(*exchange.ROW, "more_starts", "more_counts"), exchange.ROW, "full")
-    return rows.join(gone, exchange.ROW, "left").select("doc_id", "text", "starts", "counts", "more_starts", "more_counts").mapInArrow(
+    return rows.join(gone, exchange.ROW, "left").select(exchange.doc_id(), "text", "starts", "counts", "more_starts", "more_counts").mapInArrow(
         lambda b: _without(b, length), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
