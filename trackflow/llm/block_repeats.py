@@ -16,8 +16,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackflow.llm import exchange, repeats, text
 from trackflow.session import checkpoint_root
@@ -110,7 +111,8 @@ def _without(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 n_words.append(b - a)
                 n_removed.append(removed)
                 kept.append(_joined(data, begin, stop))
-        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text": pa.array(kept, pa.string()), "n_words": n_words, "n_removed": n_removed})
+        carried = {name: batch.column(name) for name in ("doc_id", "rest") if name in batch.schema.names}
+        yield pa.RecordBatch.from_pydict({**carried, "text": pa.array(kept, pa.string()), "n_words": n_words, "n_removed": n_removed})
 
 
 def _joined(data: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> bytes:
@@ -125,9 +127,11 @@ def _joined(data: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> bytes:
     return out[:-1].tobytes()
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = 35, rest: Column | None = None) -> DataFrame:
     """doc_id, text, n_words, n_removed: every text without the words of repeated passages.
 
+    With ``rest``, such as a struct of other columns, each row also carries its value.
+
     A passage is ``window`` consecutive words; each one that also starts anywhere else,
     in any document, is removed with all its copies.  Words are the runs of bytes between
     ASCII white space, compared exactly, and the kept ones are joined by one space.  Null
@@ -142,6 +146,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     hits = hits.groupBy(*exchange.ROW).agg(F.collect_set("number").alias("numbers"))
     near = rows.join(hits, exchange.ROW)
     found = repeats.repeated_windows(near, lambda b, n: _around(b, window, n), first_stays=False)
-    return rows.join(found, exchange.ROW, "left").select(exchange.doc_id(), "text", "starts", "counts").mapInArrow(
-        lambda b: _without(b, window), "doc_id long, text string, n_words long, n_removed long"
-    )
+    result = T.StructType().add("doc_id", "long").add("text", "string").add("n_words", "long").add("n_removed", "long")
+    carried = [exchange.doc_id()]
+    if rest is not None:
+        rows = exchange.keyed(docs, rest.alias("rest"))
+        result = T.StructType([result[0], rows.schema["rest"], *result[1:]])
+        carried.append(F.col("rest"))
+    return rows.join(found, exchange.ROW, "left").select(*carried, "text", "starts", "counts").mapInArrow(lambda b: _without(b, window), result)

@@ -31,13 +31,13 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def keyed(docs: DataFrame) -> DataFrame:
+def keyed(docs: DataFrame, *more: Column) -> DataFrame:
     """The texts with a never-null key to join results back by.
 
     Joins that take all of these columns share one shuffle of the texts.
     """
     return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("row_id"), F.hash("text").alias("row_hash"), "text"
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("row_id"), F.hash("text").alias("row_hash"), "text", *more
     )
 
 

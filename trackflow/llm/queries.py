@@ -5,7 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.llm import block_repeats, compression_rules, phrase_repeats
+from trackflow.llm import (
+    block_repeats,
+    compression_rules,
+    learning,
+    mixing,
+    neighbours,
+    packing,
+    phrase_repeats,
+    quality,
+    shingle_join,
+    toxicity,
+    web_archive,
+)
+from trackflow.session import scratch_dir
+
+#: Target shares of languages, and of the general sources within each language.
+MIXTURE = {"general": 0.6, "special": 0.4, "en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12}
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,3 +43,58 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
 def compression_quality(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts and compression verdict of each document."""
     return compression_rules.compression_rules(_table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of each document by a model of trusted and unlabelled texts."""
+    docs = _table(spark, root, "documents")
+    found = quality.score(docs, quality.fit(docs, _table(spark, root, "labels")))
+    return found.select("doc_id", (learning.fold() == 0).alias("held_out"), "score", (F.col("score") >= quality.PASS).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document by a convolutional network."""
+    docs = _table(spark, root, "documents")
+    found = toxicity.score(docs, toxicity.fit(docs, _table(spark, root, "labels")))
+    return found.select("doc_id", (learning.fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def digests(pieces: DataFrame, *more: str) -> DataFrame:
+    """Pieces of packed sequences with a checksum of their ids, and ``more`` of their columns."""
+    length = (F.octet_length("ids") / 4).cast("long")
+    return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", *more)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which part of which document lies where in the training sequences."""
+    return digests(packing.pack(_table(spark, root, "documents")))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages as read back from the WARC files they were written to."""
+    path = scratch_dir(spark, "archives")
+    web_archive.write_archives(_table(spark, root, "pages"), path)
+    return web_archive.read_archives(spark, path)
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """Documents in the proportions of MIXTURE, as many words as there are."""
+    number = F.regexp_extract("source", r"(\d+)$", 1).try_cast("int")
+    levels = {"domain": F.when(number < 10, "general").otherwise("special"), "language": F.col("lang"), "source": F.col("source")}
+    return mixing.mix(docs, levels, MIXTURE)
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are used in the mixture, and in which epochs."""
+    return mixed(_table(spark, root, "documents")).select("doc_id", "lang", "source", "epoch", mixing.words().alias("tokens"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return shingle_join.similar_groups(_table(spark, root, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
