@@ -99,7 +99,7 @@ class Network:
     def score(self, h: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """0 to 1; 0.5 is the threshold of the text's language.  A text without words scores 0."""
         shifted = self.logits(h, edges) - self.thresholds[self.language(h, edges)]
-        return np.where(np.diff(edges) > 0, sigmoid(shifted.astype(float)), 0.0)
+        return np.where((np.diff(edges) > 0) & (shifted > -np.inf), sigmoid(shifted.astype(float)), 0.0)
 
 
 def _log_odds(h: np.ndarray, edges: np.ndarray, y: np.ndarray, shift: int) -> np.ndarray:
