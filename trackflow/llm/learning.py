@@ -25,8 +25,8 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataF
     """Up to ``rows`` labelled documents that aren't held out: doc_id, text, lang, label, fold.
 
     The sample is the rows with the smallest hashes of their id, so it is the same every
-    time and doesn't depend on how the tables are stored.  Of repeated ids one row is
-    taken, and of contradicting labels the larger one.
+    time and doesn't depend on how the tables are stored.  Of contradicting labels the
+    larger one is taken; rows with repeated ids all return (see :func:`one_each`).
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
     known = known.where(F.col("label").isNotNull() & (fold() != 0)).groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -36,6 +36,13 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataF
     return texts.join(F.broadcast(known), "doc_id").withColumn("fold", fold())
 
 
+def one_each(sample: DataFrame, *keys: str, first: str) -> dict[str, list]:
+    """The columns of a sample on the driver: one row per key, with the smallest ``first``, in order of keys."""
+    rest = [first, *(c for c in sample.columns if c not in (first, *keys))]
+    rows = sample.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("row")).select(*keys, "row.*").toArrow()
+    return rows.sort_by([(k, "ascending") for k in keys]).to_pydict()
+
+
 def scored(docs: DataFrame, judge: Callable[[np.ndarray, np.ndarray], np.ndarray], carry: list[str] | None = None) -> DataFrame:
     """Add ``score``, which ``judge`` finds from the bytes and bounds of texts, to some columns."""
     carry = [c for c in (["doc_id"] if carry is None else carry) if c != "score"]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trackflow.llm import text
 from trackflow.llm.compression_rules import count_rules
-from trackflow.llm.learning import Adam, fold, labelled, scored, sigmoid
+from trackflow.llm.learning import Adam, fold, labelled, one_each, scored, sigmoid
 
 #: Positives and unlabelled texts that training looks at, each.
 SAMPLE = 8000
@@ -123,10 +123,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int =
     trusted = labelled(docs, known.where(F.col(label) > 0), label, rows)
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).where(fold() != 0)
     web = labelled(docs, ids.withColumn("label", F.lit(0)), "label", rows)
-    found = _featured(trusted.select("text", "doc_id", "label").unionByName(web.select("text", "doc_id", "label"))).toPandas()
-    found = found.sort_values(["doc_id", "label", "x"])
+    found = _featured(trusted.select("text", "doc_id", "label").unionByName(web.select("text", "doc_id", "label")))
+    found = one_each(found, "doc_id", "label", first="x")
     x = np.frombuffer(b"".join(found["x"]), np.float32).reshape(-1, N_FEATURES)
-    good = found["label"].to_numpy() > 0
+    good = np.array(found["label"], int) > 0
     if good.all() or not good.any():
         return Model(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), 0.0)
     return train(x[good], x[~good], prior)

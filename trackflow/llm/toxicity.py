@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trackflow.llm import text
-from trackflow.llm.learning import Adam, labelled, scored, sigmoid
+from trackflow.llm.learning import Adam, labelled, one_each, scored, sigmoid
 
 WIDTHS = (1, 2, 3)
 FILTERS = 12
 SLOTS = 1 << 16
 HALF = 6
 LANGUAGE_SLOTS = 1 << 13
+#: Where the two halves of a word's code begin; each is its row in one of the embedding tables.
+HALVES = (0, 16)
 #: Labelled documents that training looks at.
 SAMPLE = 8000
 
@@ -36,11 +38,12 @@ _PLAIN[65:91] = np.arange(97, 123)
 _PLAIN[123:128] = 32
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word, and the n + 1 word bounds of the documents."""
+def word_codes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both table rows of each word in one 32-bit code, and the n + 1 word bounds of the documents."""
     data = _PLAIN[data]
     start, end, edges = text.words(data, bounds)
-    return text.hash_spans(data, start, end), edges
+    h = text.hash_spans(data, start, end)
+    return (h & np.uint64(SLOTS - 1) | (h >> np.uint64(32) & np.uint64(SLOTS - 1)) << np.uint64(HALVES[1])).astype(np.uint32), edges
 
 
 @dataclass
@@ -54,7 +57,7 @@ class Network:
     thresholds: np.ndarray | None = None
 
     def embed(self, h: np.ndarray) -> np.ndarray:
-        return np.concatenate((self.tables[0][h & np.uint64(SLOTS - 1)], self.tables[1][(h >> np.uint64(32)) & np.uint64(SLOTS - 1)]), axis=1)
+        return np.concatenate([table[h >> shift & (SLOTS - 1)] for table, shift in zip(self.tables, HALVES)], axis=1)
 
     def pool(self, h: np.ndarray, edges: np.ndarray, where: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
         """The strongest response of each filter in each document, and where it was (-1: nowhere)."""
@@ -92,7 +95,7 @@ class Network:
         full = np.flatnonzero(np.diff(edges))
         out = np.zeros(len(edges) - 1, np.int64)
         if len(full) and self.languages.shape[1] > 1:
-            likely = np.add.reduceat(self.languages[h & np.uint64(LANGUAGE_SLOTS - 1)], edges[full], axis=0, dtype=np.float64)
+            likely = np.add.reduceat(self.languages[h & (LANGUAGE_SLOTS - 1)], edges[full], axis=0, dtype=np.float64)
             out[full] = likely.argmax(axis=1)
         return out
 
@@ -104,7 +107,7 @@ class Network:
 
 def _log_odds(h: np.ndarray, edges: np.ndarray, y: np.ndarray, shift: int) -> np.ndarray:
     """How much likelier a document with a word of the slot is toxic, from smoothed document counts."""
-    slot = ((h >> np.uint64(shift)) & np.uint64(SLOTS - 1)).astype(np.int64)
+    slot = (h >> shift & (SLOTS - 1)).astype(np.int64)
     seen = np.unique(text.owner(edges) * SLOTS + slot)
     toxic = y[seen // SLOTS] > 0
     hit, miss = (np.bincount(seen[side] % SLOTS, minlength=SLOTS) for side in (toxic, ~toxic))
@@ -117,11 +120,11 @@ def _pick(h: np.ndarray, edges: np.ndarray, docs: np.ndarray) -> tuple[np.ndarra
 
 
 def train(h: np.ndarray, edges: np.ndarray, y: np.ndarray, epochs: int = 6, seed: int = 7) -> Network:
-    """Fit the network to labelled documents given as word hashes."""
+    """Fit the network to labelled documents given as word codes."""
     rng = np.random.default_rng(seed)
     tables = rng.normal(0, 0.1, (2, SLOTS, HALF)).astype(np.float32)
     # The first column starts from word statistics, which tells the filters where to look.
-    for t, shift in ((0, 0), (1, 32)):
+    for t, shift in enumerate(HALVES):
         tables[t, :, 0] = np.clip(_log_odds(h, edges, y, shift) / 4, -1, 1)
     filters = [rng.normal(0, 0.2, (w * 2 * HALF, FILTERS)).astype(np.float32) for w in WIDTHS]
     for f in filters:
@@ -148,8 +151,8 @@ def train(h: np.ndarray, edges: np.ndarray, y: np.ndarray, epochs: int = 6, seed
                 grads_f.append(g)
                 grads_b.append(part.sum(axis=0))
                 pull = (part[d, k][:, None] * net.filters[i][:, k].T).reshape(-1, 2 * HALF)
-                for t, shift in ((0, 0), (1, 32)):
-                    np.add.at(net.tables[t], (near >> np.uint64(shift)) & np.uint64(SLOTS - 1), -0.5 * pull[:, t * HALF : (t + 1) * HALF])
+                for t, shift in enumerate(HALVES):
+                    np.add.at(net.tables[t], near >> shift & (SLOTS - 1), -0.5 * pull[:, t * HALF : (t + 1) * HALF])
             dense.update([*grads_f, *grads_b, pooled.T @ error, np.array([error.sum()], np.float32)])
     return net
 
@@ -172,29 +175,28 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = SA
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [h.tobytes() for _, data, bounds in text.pieces(*text.texts(batch.column("text"))) for h, e in [word_hashes(data, bounds)] for h in np.split(h, e[1:-1])]
+            words = [h.tobytes() for _, data, bounds in text.pieces(*text.texts(batch.column("text"))) for h, e in [word_codes(data, bounds)] for h in np.split(h, e[1:-1])]
             yield pa.RecordBatch.from_pydict({"words": pa.array(words, pa.binary()), **{k: batch.column(k) for k in ("doc_id", "lang", "label", "fold")}})
 
     sample = labelled(docs, labels, label, rows).select("text", "doc_id", "lang", "label", "fold")
-    found = sample.mapInArrow(hashed, "words binary, doc_id long, lang string, label int, fold int").toPandas()
-    found = found.sort_values(["doc_id", "words"]).drop_duplicates("doc_id")
-    parts = [np.frombuffer(w, np.uint64) for w in found["words"]]
-    h, edges = np.concatenate([np.zeros(0, np.uint64), *parts]), np.concatenate(([0], np.cumsum([len(p) for p in parts], dtype=np.int64)))
-    y = (found["label"].to_numpy() > 0).astype(float)
-    unseen = found["fold"].to_numpy() == 1
-    names = found["lang"].fillna("").to_numpy(str)
+    sample = sample.mapInArrow(hashed, "words binary, doc_id long, lang string, label int, fold int")
+    found = one_each(sample, "doc_id", first="words")
+    h, edges = np.frombuffer(b"".join(found["words"]), np.uint32), np.concatenate(([0], np.cumsum([len(w) // 4 for w in found["words"]], dtype=np.int64)))
+    y = (np.array(found["label"], int) > 0).astype(float)
+    unseen = np.array(found["fold"], int) == 1
+    names = np.array([name or "" for name in found["lang"]], str)
     learn, check = np.flatnonzero(~unseen), np.flatnonzero(unseen)
     if not 0 < y[learn].sum() < len(learn):
         learn = np.arange(len(y))
     net = train(*_pick(h, edges, learn), y[learn])
     kinds = np.unique(names) if len(names) else np.array([""])
-    counts = np.stack([np.bincount((_pick(h, edges, np.flatnonzero(names == k))[0] & np.uint64(LANGUAGE_SLOTS - 1)).astype(np.int64), minlength=LANGUAGE_SLOTS) for k in kinds], axis=1)
+    counts = np.stack([np.bincount((_pick(h, edges, np.flatnonzero(names == k))[0] & (LANGUAGE_SLOTS - 1)).astype(np.int64), minlength=LANGUAGE_SLOTS) for k in kinds], axis=1)
     net.languages = np.log((counts + 0.1) / (counts.sum(axis=0) + 0.1 * LANGUAGE_SLOTS)).astype(np.float32)
     if not 0 < y.sum() < len(y):
         net.thresholds = np.full(len(kinds), np.inf)
         return net
-    words, bounds = _pick(h, edges, check)
-    logits, guess = net.logits(words, bounds), net.language(words, bounds)
+    parts = [_pick(h, edges, docs) for docs in np.array_split(check, len(check) // 64 + 1)]
+    logits, guess = (np.concatenate([find(*part) for part in parts]) for find in (net.logits, net.language))
     general = _best_threshold(logits, y[check]) if y[check].sum() else 0.0
     net.thresholds = np.full(len(kinds), general)
     for k in range(len(kinds)):
@@ -212,4 +214,4 @@ def score(docs: DataFrame, net: Network, carry: list[str] | None = None) -> Data
     number.  A carried column called ``score`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(net)  # of fixed size, about 3 MB
-    return scored(docs, lambda data, bounds: shared.value.score(*word_hashes(data, bounds)), carry)
+    return scored(docs, lambda data, bounds: shared.value.score(*word_codes(data, bounds)), carry)
