@@ -47,8 +47,6 @@ def split_records(body: str):
             fields, field, quoted, at_start = [], [], False, True
             if ch == "\r":
                 i += 1
-        elif ch == "\r":
-            return None
         else:
             field.append(ch)
             at_start = False

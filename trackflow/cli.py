@@ -10,9 +10,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from trackflow.plans import albums, approx, files, flatten, graph, playlists, quality, scalars, upserts, writes
+from trackflow.plans import albums, approx, files, flatten, graph, playlists, quality, raw, scalars, upserts, writes
 
-MODULES = [flatten, albums, quality, scalars, playlists, approx, graph, upserts, files, writes]
+MODULES = [flatten, albums, quality, scalars, playlists, approx, graph, upserts, files, raw, writes]
 
 
 def jobs() -> dict:

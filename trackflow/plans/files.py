@@ -10,7 +10,7 @@ from trackflow.operators.quality import quality_report, require
 from trackflow.plans.quality import RULES
 from trackflow.plans.tables import raw_files, staged_files
 from trackflow.schemas import ENTITIES, SONG_COLUMNS
-from trackflow.session import scratch_dir
+from trackflow.session import checkpoint_root, scratch_dir
 from trackflow.sources import warehouse
 from trackflow.sources.csv_text import CHECKER_FORMAT, LOAD_FORMAT, explode_rows, parse_bodies
 from trackflow.sources.files import latest_file, under_prefix
@@ -34,15 +34,18 @@ def latest_raw_file(
 
 def list_stage_files(spark: SparkSession, root: str, prefix: str = warehouse.STAGES["albums"]) -> DataFrame:
     """Files under a stage prefix with their byte size and modification time."""
-    return under_prefix(staged_files(spark, root), prefix).select(
-        "path", F.octet_length("body").cast("bigint").alias("size_bytes"), "modified_at"
-    )
+    return under_prefix(staged_files(spark, root), prefix).select("path", "size_bytes", "modified_at")
 
 
 def read_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Every document of every raw JSON file: path, doc_no, href, total and item_count."""
+    """Every document of every raw JSON file: path, doc_no, href, total and item_count.
+
+    Unreadable files are written to a quarantine table in the same run.
+    """
     files = under_prefix(raw_files(spark, root), RAW_PREFIX, RAW_SUFFIX).select("path", "body")
-    docs = explode_documents(parse_documents(files))
+    parsed = parse_documents(files)
+    quarantined(parsed).write.parquet(scratch_dir(spark, "quarantine"))
+    docs = explode_documents(parsed)
     return docs.select(
         "path", "doc_no", "href", "total",
         F.when(F.col("items").isNotNull(), F.size("items")).cast("bigint").alias("item_count"),
@@ -56,17 +59,25 @@ def quarantined_raw_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _newest_csv(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    newest = latest_file(under_prefix(staged_files(spark, root), prefix, ".csv"))
-    if newest.select("path").limit(1).count() == 0:
+    files = staged_files(spark, root)
+    newest = latest_file(under_prefix(files, prefix, ".csv").select("path", "modified_at")).first()
+    if newest is None:
         raise FileNotFoundError(f"no .csv file under {prefix}")
-    return newest
+    return files.where(F.col("path") == newest.path)
+
+
+def _checked_records(spark: SparkSession, root: str, table: str, columns: list[tuple[str, T.DataType]]) -> DataFrame:
+    """The newest file's records as text; a file that can't be parsed fails the job with its path."""
+    parsed = parse_bodies(
+        _newest_csv(spark, root, warehouse.STAGES[table]), [(name, T.StringType()) for name, _ in columns], CHECKER_FORMAT
+    )
+    error = F.raise_error(F.concat(F.lit("cannot parse "), F.col("path"), F.lit(": "), F.col("reason")))
+    return explode_rows(parsed.withColumn("rows", F.when(F.col("status") == "rejected", error).otherwise(F.col("rows"))), keep=[])
 
 
 def read_latest_csv(spark: SparkSession, root: str) -> DataFrame:
     """The records of the newest songs CSV file, as text, read with the checker's null tokens."""
-    columns = [(name, T.StringType()) for name, _ in SONG_COLUMNS]
-    parsed = parse_bodies(_newest_csv(spark, root, SONGS_STAGE), columns, CHECKER_FORMAT)
-    return explode_rows(parsed, keep=[])
+    return _checked_records(spark, root, "song", SONG_COLUMNS)
 
 
 def read_staged_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -82,9 +93,7 @@ def quality_check_run(spark: SparkSession, root: str, fail_on_error: bool = Fals
     """
     tables = {}
     for name, (table, columns, _key, _required) in ENTITIES.items():
-        text_columns = [(c, T.StringType()) for c, _ in columns]
-        parsed = parse_bodies(_newest_csv(spark, root, warehouse.STAGES[table]), text_columns, CHECKER_FORMAT)
-        tables[name] = (explode_rows(parsed, keep=[]), RULES[name])
+        tables[name] = (_checked_records(spark, root, table, columns), RULES[name])
     report = quality_report(tables)
     if fail_on_error:
         report = report.persist()
@@ -92,6 +101,33 @@ def quality_check_run(spark: SparkSession, root: str, fail_on_error: bool = Fals
     return report
 
 
+def load_checked_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load only the staged files whose records pass their checks; one verdict per file.
+
+    A file is loaded whole if it has records, no null in a required column and no repeated
+    key.  All checks run on every file, and loading again adds nothing.
+    """
+    files = staged_files(spark, root).select("path", "body")
+    routed = warehouse.route(files)
+    verdicts = None
+    for table, columns, key, required in ENTITIES.values():
+        parsed = parse_bodies(routed.where(F.col("table_name") == table), columns, LOAD_FORMAT)
+        missing = [F.when(F.exists(F.col("rows")[c], F.isnull), F.lit(c)) for c in required]
+        keys = F.array_distinct(F.col("rows")[key])
+        found = parsed.select(
+            "path", "table_name", F.col("status").alias("parsed"), F.size("rows").cast("long").alias("records"),
+            F.coalesce(*missing).alias("null_column"), (F.size("rows") - F.size(keys)).cast("long").alias("surplus_keys"),
+        )
+        verdicts = found if verdicts is None else verdicts.unionByName(found)
+    passed = (F.col("records") > 0) & F.col("null_column").isNull() & (F.col("surplus_keys") == 0)
+    status = F.when(F.col("parsed") == "rejected", "rejected").when(passed, "loaded").otherwise("held")
+    checkpoint_root(spark)
+    verdicts = verdicts.select("path", "table_name", status.alias("status"), "records", "null_column", "surplus_keys").checkpoint()
+    good = files.join(verdicts.where(F.col("status") == "loaded").select("path"), "path", "left_semi")
+    warehouse.bulk_load(spark, good, scratch_dir(spark, "warehouse"))
+    return verdicts
+
+
 def bulk_load_tables(spark: SparkSession, root: str) -> DataFrame:
     """Load every staged CSV file once into fresh warehouse tables; per-file report.
 

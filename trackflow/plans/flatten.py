@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.functions import first_field
+from trackflow.functions import first_field, partial_date
 from trackflow.operators import dedup, project
 from trackflow.operators.profile import table_counts
 from trackflow.operators.snapshots import distinct_snapshots, explode_item_fields, item_array, length_or_null
@@ -212,3 +212,18 @@ def preview_head(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
         .orderBy("snapshot_id", "item_pos")
         .limit(n)
     )
+
+
+def song_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Each song of the batch transform with its album's and artist's names as those tables hold them.
+
+    Songs without a known album or artist stay, with nulls there.
+    """
+    albums = albums_dedup_batch(spark, root).where(F.col("album_id").isNotNull()).select(
+        "album_id", F.col("name").alias("album_name"), partial_date("release_date").alias("release_date"), "total_tracks"
+    )
+    artists = artists_dedup_batch(spark, root).where(F.col("artist_id").isNotNull()).select("artist_id", "artist_name")
+    songs = songs_dedup_batch(spark, root).join(albums, "album_id", "left").join(artists, "artist_id", "left")
+    return songs.select(
+        "song_id", "song_name", "duration_ms", "popularity", "album_id", "album_name", "release_date", "total_tracks", "artist_id", "artist_name"
+    )

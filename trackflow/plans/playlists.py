@@ -409,3 +409,21 @@ def landing_delay_daily(spark: SparkSession, root: str, late_after_seconds: int
         F.avg(delay).alias("avg_delay_seconds"),
         F.max(delay).alias("max_delay_seconds"),
     )
+
+
+def artist_reach_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Per credited track artist and week (Monday start, UTC): playlists and items that credit them.
+
+    Over distinct snapshots; an artist credited twice on one item counts it once.
+    """
+    rows = explode_item_fields(
+        snapshots(spark, root),
+        {"artist_ids": F.transform(item_array("track.artists"), lambda a: a.getField("id"))},
+        keep=["playlist_id", "captured_at"],
+        distinct=True,
+    )
+    week = F.trunc(F.col("captured_at").cast("date"), "week").alias("week")
+    credits = rows.select(week, "playlist_id", F.explode(F.array_distinct("artist_ids")).alias("artist_id"))
+    # Counted per playlist first, so a hot artist's rows are merged before they are shuffled.
+    per_playlist = credits.where(F.col("artist_id").isNotNull()).groupBy("artist_id", "week", "playlist_id").agg(F.count(F.lit(1)).alias("items"))
+    return per_playlist.groupBy("artist_id", "week").agg(F.count("playlist_id").alias("playlists"), F.sum("items").alias("items"))

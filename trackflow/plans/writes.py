@@ -56,16 +56,15 @@ def dedup_landed_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return written.select("snapshot_id", "playlist_id", "captured_at", "landed_at", "copies")
 
 
-def _songs_csv_rows(snaps: DataFrame) -> DataFrame:
-    songs = dedup.songs_first_per_snapshot(snaps)
+def _songs_csv_rows(snaps: DataFrame, distinct: bool = False) -> DataFrame:
+    songs = dedup.songs_first_per_snapshot(snaps, distinct)
     return songs.withColumn("song_added", F.date_format(iso_timestamp("song_added"), "yyyy-MM-dd HH:mm:ssxxx"))
 
 
 def write_snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
     """One songs CSV per snapshot (first row per song, UTC times), read back with the load format."""
     out = os.path.join(scratch_dir(spark, "transformed"), "songs_data", f"run={_stamp()}")
-    snaps = distinct_snapshots(snapshots(spark, root).select("snapshot_id", "items"))
-    write_csv_per_key(_songs_csv_rows(snaps), "snapshot_id", "item_pos", SONG_NAMES, out)
+    write_csv_per_key(_songs_csv_rows(snapshots(spark, root), distinct=True), "snapshot_id", "item_pos", SONG_NAMES, out)
     columns = [(n, T.TimestampType() if n == "song_added" else t) for n, t in SONG_COLUMNS]
     text_columns = [(n, T.StringType() if n == "song_added" else t) for n, t in SONG_COLUMNS]
     parsed = parse_bodies(read_csv_files(spark, out, "snapshot_id"), text_columns, LOAD_FORMAT)
@@ -92,7 +91,7 @@ def snapshot_transform(snaps: DataFrame, out_dir: str) -> None:
     albums = dedup.albums_first_per_snapshot(snaps).withColumn(
         "release_date", F.date_format(partial_date("release_date"), "yyyy-MM-dd")
     )
-    artists = dedup.artists_first_per_snapshot(snaps).withColumn("_order", F.col("item_pos") * 100_000 + F.col("artist_pos"))
+    artists = dedup.artists_first_per_snapshot(snaps).withColumn("_order", F.struct("item_pos", "artist_pos"))
     write_csv_per_key(_songs_csv_rows(snaps), "snapshot_id", "item_pos", SONG_NAMES, os.path.join(out_dir, "songs_data"))
     write_csv_per_key(albums, "snapshot_id", "item_pos", ALBUM_NAMES, os.path.join(out_dir, "albums_data"))
     write_csv_per_key(artists, "snapshot_id", "_order", ARTIST_NAMES, os.path.join(out_dir, "artists_data"))

@@ -9,7 +9,7 @@ Two dialects are supported:
   nothing trimmed.  Fields fill columns by position; integer columns accept
   an optional sign, digits and an optional ``.0``.  A file with a record of
   the wrong width, an unclosed or stray quote, or a bad integer is rejected
-  whole.
+  whole.  A CR without LF is text.
 * ``CHECKER_FORMAT``: the quality checker's reader.  Columns come from the
   header by name, the wide null-token set applies to every field, and a
   short record gets nulls for its missing fields.
@@ -30,8 +30,11 @@ from pyspark.sql import types as T
 from trackflow.functions.text import CHECKER_NULL_TOKENS
 from trackflow.operators.once import evaluate_once
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_RECORD = f"{_FIELD}(?:,{_FIELD})*+(?:\\r?\\n|$)"
+# A CR that no LF follows is part of the text.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|(?:[^",\r\n]++|\r(?!\n))*+)'
+# The checker also takes quotes inside a field that doesn't start with one, as in 12" mix.
+_LOOSE_FIELD = rf'(?:{_QUOTED}|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,16 @@ class CsvFormat:
     quoted_empty_is_null: bool
     by_header_names: bool
     pad_short_records: bool
+    field: str = _FIELD
 
 
 LOAD_FORMAT = CsvFormat(("NULL", "null"), quoted_empty_is_null=False, by_header_names=False, pad_short_records=False)
 CHECKER_FORMAT = CsvFormat(
-    tuple(t for t in CHECKER_NULL_TOKENS if t), quoted_empty_is_null=True, by_header_names=True, pad_short_records=True
+    tuple(t for t in CHECKER_NULL_TOKENS if t), quoted_empty_is_null=True, by_header_names=True, pad_short_records=True,
+    field=_LOOSE_FIELD,
 )
 
-_INTEGER = r"^[+-]?[0-9]+(\.0)?$"
+_INTEGER = r"^[+-]?[0-9]+(\.0)?\z"
 
 
 def _records(matches: Column) -> Column:
@@ -56,15 +61,20 @@ def _records(matches: Column) -> Column:
     return F.when(F.element_at(matches, -1) == "", trimmed).otherwise(matches)
 
 
-def _fields(record: Column) -> Column:
-    line = F.regexp_replace(record, r"\r?\n$", "")
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+def _fields(record: Column, field: str) -> Column:
+    line = F.regexp_replace(record, r"\r?\n\z", "")
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({field})"), 1)
+
+
+def _text(token: Column) -> Column:
+    """The field's text without its quotes."""
+    inner = F.substring(token, F.lit(2), F.length(token) - 2)
+    return F.when(token.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(token)
 
 
 def _value(token: Column, fmt: CsvFormat) -> Column:
     quoted = token.startswith('"')
-    inner = F.regexp_replace(F.substring(token, 2, 1 << 30), '"$', "")
-    text = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(token)
+    text = _text(token)
     if fmt.quoted_empty_is_null:
         # Reader semantics: tokens match the value whether quoted or not.
         is_null = text.isin(*fmt.null_tokens) | (text == "")
@@ -81,22 +91,22 @@ def parse_bodies(files: DataFrame, columns: list[tuple[str, T.DataType]], fmt: C
     """
     names = [n for n, _ in columns]
     keep = files.columns
-    matched = evaluate_once(files, keep, _m=F.regexp_extract_all(F.col("body"), F.lit(_RECORD), 0))
+    matched = evaluate_once(files, keep, _m=F.regexp_extract_all(F.col("body"), F.lit(rf"{fmt.field}(?:,{fmt.field})*+(?:\r?\n|\z)"), 0))
     parsed = evaluate_once(
         matched,
         keep,
         _exact=F.array_join(F.col("_m"), "") == F.col("body"),
-        _recs=F.transform(_records(F.col("_m")), _fields),
+        _recs=F.transform(_records(F.col("_m")), lambda record: _fields(record, fmt.field)),
     )
     header = F.get(F.col("_recs"), 0)
     has_index = F.coalesce(F.get(header, 0) == "", F.lit(False))
     skip = F.when(has_index, 1).otherwise(0)
-    data = F.slice(F.col("_recs"), 2, 1 << 30)
+    data = F.slice(F.col("_recs"), F.lit(2), F.size("_recs"))
     width = F.size(header) - skip
 
     def value_at(fields: Column, i: int) -> Column:
         if fmt.by_header_names:
-            pos = F.array_position(header, F.lit(names[i]))
+            pos = F.array_position(F.transform(header, _text), F.lit(names[i]))
             return F.when(pos > 0, _value(F.get(fields, (pos - 1).cast("int")), fmt))
         return _value(F.get(fields, skip + i), fmt)
 
@@ -105,7 +115,7 @@ def parse_bodies(files: DataFrame, columns: list[tuple[str, T.DataType]], fmt: C
         for i, (name, dtype) in enumerate(columns):
             v = value_at(fields, i)
             if isinstance(dtype, (T.LongType, T.IntegerType)):
-                v = F.regexp_replace(v, r"\.0$", "").try_cast(dtype)
+                v = F.regexp_replace(v, r"\.0\z", "").try_cast(dtype)
             out.append(v.alias(name))
         return F.struct(*out)
 
@@ -114,7 +124,7 @@ def parse_bodies(files: DataFrame, columns: list[tuple[str, T.DataType]], fmt: C
         for i, (_name, dtype) in enumerate(columns):
             if isinstance(dtype, (T.LongType, T.IntegerType)):
                 v = value_at(fields, i)
-                checks.append(v.isNull() | (v.rlike(_INTEGER) & F.regexp_replace(v, r"\.0$", "").try_cast(dtype).isNotNull()))
+                checks.append(v.isNull() | (v.rlike(_INTEGER) & F.regexp_replace(v, r"\.0\z", "").try_cast(dtype).isNotNull()))
         out = checks[0]
         for c in checks[1:]:
             out = out & c
