@@ -119,3 +119,28 @@ def test_duplicate_surplus_equals_rows_removed_by_batch_dedup(spark, data_root):
     kept = dedup.earliest_per_key(rows, "song_id")
     surplus = duplicate_check({"songs": (rows, "song_id")}).first().surplus
     assert surplus == rows.count() - kept.count()
+
+
+def test_hub_rows_are_spread_over_tasks_and_keep_their_total(spark):
+    """One node with 20,000 edges: its rows meet their total in many tasks, not in one."""
+    from pyspark.sql import functions as F
+
+    from trackflow.operators.graph import connected_components, with_group_value
+
+    edges = spark.range(1, 20_001).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    joined = with_group_value(edges, "src", "dst", F.min("dst").alias("m"))
+    # These rows are few: keep Spark from broadcasting them and from merging small partitions.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        tasks = joined.groupBy(F.spark_partition_id().alias("task"), "m").agg(F.count("*").alias("n")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r.n for r in tasks) == 20_000 and {r.m for r in tasks} == {1}
+    assert len(tasks) >= 6 and max(r.n for r in tasks) < 10_000
+    nodes = spark.range(20_002).select(F.col("id").alias("node"))
+    found = connected_components(nodes, edges).groupBy("component", "size").count().collect()
+    assert sorted(tuple(r) for r in found) == [(0, 20_001, 20_001), (20_001, 1, 1)]

@@ -3,19 +3,33 @@
 Alternating Large-Star and Small-Star rounds (Kiveris, Lattanzi, Mirrokni,
 Rastogi, Vassilvitskii, "Connected Components in MapReduce and Beyond",
 SoCC 2014) turn every component into a star around its smallest node in
-O(log n) rounds.  Each round is a grouped min plus a join, so a hub node is
-handled by partial aggregation and adaptive skew splitting, never by one
-task holding all of its edges.  Lineage is cut every round with a reliable
-checkpoint.
+O(log n) rounds.  Each round is a grouped min plus a join.  The min is
+aggregated partially, and the join deals each node's edges over several slots,
+so no task holds all edges of a hub.  Lineage is cut every round with a
+reliable checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackflow.session import checkpoint_root
 
+#: Join keys over which the rows of one node or component are spread.
+SLOTS = 64
+
+
+def with_group_value(rows: DataFrame, key: str, other: str, value: Column) -> DataFrame:
+    """Add the aggregate ``value`` over each ``key`` to all of its rows, without gathering them.
+
+    Rows get a slot by the hash of ``other``.  The aggregate is copied once per slot that its
+    key uses, at most ``SLOTS`` times, and joined by key and slot.
+    """
+    slotted = rows.withColumn("slot", F.pmod(F.xxhash64(other), F.lit(SLOTS)))
+    values = slotted.groupBy(key).agg(value, F.collect_set("slot").alias("slots"))
+    return slotted.join(values.withColumn("slot", F.explode("slots")).drop("slots"), [key, "slot"]).drop("slot")
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -31,20 +45,16 @@ def _normalize(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    d = _both_ways(edges)
-    m = d.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = d.where(F.col("dst") > F.col("src")).join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    return _normalize(out)
+    linked = with_group_value(_both_ways(edges), "src", "dst", F.min("dst").alias("m")).where(F.col("dst") > F.col("src"))
+    return _normalize(linked.select(F.col("dst").alias("src"), F.least("m", "src").alias("dst")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     d = _both_ways(edges).where(F.col("dst") < F.col("src"))
-    m = d.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = d.join(m, "src")
-    out = linked.select(F.col("dst").alias("src"), F.col("m").alias("dst")).unionByName(
-        m.select("src", F.col("m").alias("dst"))
-    )
-    return _normalize(out)
+    linked = with_group_value(d, "src", "dst", F.min("dst").alias("m"))
+    # The least neighbour itself is linked with the node, all others with the least neighbour.
+    end = F.when(F.col("dst") == F.col("m"), F.col("src")).otherwise(F.col("dst"))
+    return _normalize(linked.select(end.alias("src"), F.col("m").alias("dst")))
 
 
 def _differ(a: DataFrame, b: DataFrame) -> bool:
@@ -78,5 +88,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labelled = nodes.distinct().join(labels, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("node", "component", "size")
+    return with_group_value(labelled, "component", "node", F.count(F.lit(1)).alias("size")).select("node", "component", "size")
