@@ -235,13 +235,16 @@ def test_items_json_round_trips_for_every_snapshot(spark, data_root, dataset):
     assert all(r.roundtrip_equal for r in rows)
 
 
-def test_concurrent_batch_runs_each_write_a_full_run(spark, data_root):
+def test_concurrent_batch_runs_each_write_a_full_run(spark, data_root, tmp_path):
     from trackflow.plans import writes
 
     root = _root(data_root, "odd")
     single = {r.entity: r.rows for r in writes.batch_transform_parquet(spark, root).collect()}
     runs = {}
-    for r in writes.concurrent_batch_runs(spark, root).collect():
+    out = str(tmp_path / "dated")
+    assert writes.concurrent_batch_runs(spark, root, out_dir=out).select("run").distinct().count() == 3
+    for r in writes.concurrent_batch_runs(spark, root, out_dir=out).collect():
         runs.setdefault(r.run, {})[r.entity] = r.rows
-    assert sorted(runs) == ["1", "2", "3"]
+    # The second call adds three runs and leaves the first three alone.
+    assert len(runs) == 6
     assert all(counts == single for counts in runs.values())

@@ -13,10 +13,6 @@ from trackflow.plans.tables import snapshots
 from trackflow.schemas import SNAPSHOT_ITEM_HEADS
 
 
-def _distinct(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_snapshots(snapshots(spark, root).select("snapshot_id", "items"))
-
-
 def explode_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per playlist item of every distinct snapshot, with its 0-based position."""
     return project.explode_items(snapshots(spark, root, SNAPSHOT_ITEM_HEADS), distinct=True)
@@ -140,15 +136,16 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return table_counts(snapshot_key_pairs(spark, root))
 
 
-def orphan_song_artists(spark: SparkSession, root: str) -> DataFrame:
-    """Per-snapshot song rows whose artist has no row in that snapshot's artists output.
+def _song_references(spark: SparkSession, root: str) -> DataFrame:
+    """The per-snapshot song rows, narrowed to their keys and references before any shuffle."""
+    rows = project.project_songs(snapshots(spark, root), distinct=True, columns=["song_id", "album_id", "artist_id"])
+    return dedup.earliest_per_key(rows, ["snapshot_id", "song_id"], ("item_pos",))
 
-    Both sides come from the same snapshot rows, already hash-partitioned by
-    snapshot_id by the dedup, so the anti join needs no further shuffle.
-    """
-    snaps = _distinct(spark, root)
-    songs = dedup.songs_first_per_snapshot(snaps).where(F.col("artist_id").isNotNull())
-    artists = dedup.artists_first_per_snapshot(snaps).select("snapshot_id", "artist_id")
+
+def orphan_song_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Per-snapshot song rows whose artist has no row in that snapshot's artists output."""
+    songs = _song_references(spark, root).where(F.col("artist_id").isNotNull())
+    artists = snapshot_key_pairs(spark, root)["artists"]
     return songs.join(artists, ["snapshot_id", "artist_id"], "left_anti").select(
         "snapshot_id", "song_id", "artist_id"
     )
@@ -179,7 +176,7 @@ def referential_check(spark: SparkSession, root: str) -> DataFrame:
     )
     album_keys_b = project.project_albums(all_snaps, columns=["album_id"]).select("album_id")
     artist_keys_b = project.project_album_artists(all_snaps).select("artist_id")
-    songs_s = dedup.songs_first_per_snapshot(all_snaps, distinct=True)
+    songs_s = _song_references(spark, root)
     keys_s = snapshot_key_pairs(spark, root)
     parts = [
         ("batch", "album_id", _missing(songs_b, album_keys_b, ["album_id"])),

@@ -175,18 +175,25 @@ def late_arrivals(
 
 def _song_sets(spark: SparkSession, root: str) -> DataFrame:
     """Distinct snapshots with non-null items: snapshot_id, playlist_id, captured_at, songs."""
-    rows = snapshots(spark, root).where(F.col("items").isNotNull()).select(
-        "snapshot_id", "playlist_id", "captured_at", _song_set(item_array("track.id")).alias("songs")
+    ids = item_array("track.id")
+    rows = snapshots(spark, root).where(ids.isNotNull()).select(
+        "snapshot_id", "playlist_id", "captured_at", _song_set(ids).alias("songs")
     )
     return distinct_snapshots(rows)
 
 
 def playlist_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Songs added and removed between each snapshot and its playlist's previous snapshot."""
+    """Songs added and removed between each snapshot and its playlist's previous snapshot.
+
+    Snapshots are put in order by their ids and times alone; song lists join the pairs found.
+    """
     sets = _song_sets(spark, root)
+    heads = distinct_snapshots(
+        snapshots(spark, root).where(item_array("track.id").isNotNull()).select("snapshot_id", "playlist_id", "captured_at")
+    )
     ordered = previous_in_group(
-        sets, "playlist_id", ["captured_at", "snapshot_id"], _day_bucket("captured_at"), ["snapshot_id"]
-    ).where(F.col("prev_snapshot_id").isNotNull())
+        heads, "playlist_id", ["captured_at", "snapshot_id"], _day_bucket("captured_at"), ["snapshot_id"]
+    ).where(F.col("prev_snapshot_id").isNotNull()).join(sets.select("snapshot_id", "songs"), "snapshot_id")
     prev = sets.select(F.col("snapshot_id").alias("prev_snapshot_id"), F.col("songs").alias("prev_songs"))
     paired = ordered.join(prev, "prev_snapshot_id")
     changes = paired.select(
@@ -247,7 +254,7 @@ def top_songs_per_playlist(spark: SparkSession, root: str, k: int = 10) -> DataF
     snaps = snapshots(spark, root)
     entries = F.arrays_zip(
         item_array("track.id").alias("k"),
-        F.transform(item_array(), lambda _x, i: i).alias("pos"),
+        F.transform(item_array("track.id"), lambda _x, i: i).alias("pos"),
         item_array("track.name").alias("name"),
         item_array("track.popularity").alias("popularity"),
     )

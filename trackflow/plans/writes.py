@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -98,9 +99,12 @@ def snapshot_transform(snaps: DataFrame, out_dir: str) -> None:
     snaps.unpersist()
 
 
-def snapshot_transform_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Run the per-snapshot transform and count the data records written per snapshot and entity."""
-    out = scratch_dir(spark, "transformed")
+def snapshot_transform_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run the per-snapshot transform and count the data records written per snapshot and entity.
+
+    Each run writes to a new folder ``run=<time>`` below ``out_dir``.
+    """
+    out = os.path.join(out_dir or scratch_dir(spark, "transformed"), f"run={_stamp()}")
     snapshot_transform(snapshots(spark, root), out)
     parts = []
     for entity, folder in ENTITY_FOLDERS.items():
@@ -128,17 +132,16 @@ def batch_transform(snaps: DataFrame, out_dir: str, run_date: str, run: str | No
     """Batch transform: songs, albums and artists deduplicated across all snapshots, as Parquet.
 
     Songs go under ``songs_data/dt=<run_date>/artist_id=<id>/``, albums and
-    artists under ``<entity>_data/dt=<run_date>/``.  The snapshots are read
-    once: the pruned items are persisted for the three outputs.
+    artists under ``<entity>_data/dt=<run_date>/``.  Each output scans only the
+    nested fields it holds, which costs less than caching whole items.
     """
-    items = snaps.select("snapshot_id", "items").persist(StorageLevel.MEMORY_AND_DISK)
+    items = snaps.select("snapshot_id", "items")
     songs = dedup.earliest_per_key(project.project_songs(items), "song_id").select(*SONG_NAMES)
     albums = dedup.earliest_per_key(project.project_albums(items), "album_id").select(*ALBUM_NAMES)
     artists = dedup.earliest_per_key(project.project_album_artists(items), "artist_id").select(*ARTIST_NAMES)
     write_dated(songs, os.path.join(out_dir, "songs_data"), run_date, ("artist_id",), run=run)
     write_dated(albums, os.path.join(out_dir, "albums_data"), run_date, run=run)
     write_dated(artists, os.path.join(out_dir, "artists_data"), run_date, run=run)
-    items.unpersist()
 
 
 def read_batch_output(spark: SparkSession, out_dir: str, entity: str) -> DataFrame:
@@ -147,9 +150,14 @@ def read_batch_output(spark: SparkSession, out_dir: str, entity: str) -> DataFra
     return data.select(*schema.names)
 
 
-def batch_transform_parquet(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Run the batch transform and report rows and null keys per entity, read back from the files."""
-    out = scratch_dir(spark, "batch")
+def batch_transform_parquet(
+    spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Run the batch transform and report rows and null keys per entity, read back from the files.
+
+    Rows are added to what ``out_dir`` holds already, and the report covers all of it.
+    """
+    out = out_dir or scratch_dir(spark, "batch")
     batch_transform(snapshots(spark, root), out, run_date)
     keys = {"songs": "song_id", "albums": "album_id", "artists": "artist_id"}
     parts = [
@@ -161,9 +169,11 @@ def batch_transform_parquet(spark: SparkSession, root: str, run_date: str = DEFA
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def write_dated_parquet(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def write_dated_parquet(
+    spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
     """Append the batch albums and artists under dt=<run_date>; the albums dataset read back."""
-    out = scratch_dir(spark, "dated")
+    out = out_dir or scratch_dir(spark, "dated")
     snaps = snapshots(spark, root).select("snapshot_id", "items")
     albums = dedup.earliest_per_key(project.project_albums(snaps), "album_id").select(*ALBUM_NAMES)
     artists = dedup.earliest_per_key(project.project_album_artists(snaps), "artist_id").select(*ARTIST_NAMES)
@@ -172,25 +182,30 @@ def write_dated_parquet(spark: SparkSession, root: str, run_date: str = DEFAULT_
     return read_batch_output(spark, out, "albums")
 
 
-def write_songs_by_artist(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def write_songs_by_artist(
+    spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
     """Append the batch songs partitioned by dt and artist_id; the dataset read back."""
-    out = scratch_dir(spark, "by_artist")
+    out = out_dir or scratch_dir(spark, "by_artist")
     snaps = snapshots(spark, root).select("snapshot_id", "items")
     songs = dedup.earliest_per_key(project.project_songs(snaps), "song_id").select(*SONG_NAMES)
     write_dated(songs, os.path.join(out, "songs_data"), run_date, ("artist_id",))
     return read_batch_output(spark, out, "songs")
 
 
-def concurrent_batch_runs(spark: SparkSession, root: str, runs: int = 3, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def concurrent_batch_runs(
+    spark: SparkSession, root: str, runs: int = 3, run_date: str = DEFAULT_RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
     """Up to three overlapping batch runs appending to the same dated output.
 
-    Each run writes below its own ``run=<n>`` folder with per-job staging, so
-    the runs never touch each other's files.  Reports rows per run and entity.
+    Each run writes below a ``run=<id>`` folder of its own with per-job staging, so
+    the runs never touch each other's files, nor those of earlier calls.  Reports rows
+    per run and entity.
     """
-    out = scratch_dir(spark, "concurrent")
+    out = out_dir or scratch_dir(spark, "concurrent")
     snaps = snapshots(spark, root)
     with ThreadPoolExecutor(max_workers=runs) as pool:
-        for f in [pool.submit(batch_transform, snaps, out, run_date, str(i + 1)) for i in range(runs)]:
+        for f in [pool.submit(batch_transform, snaps, out, run_date, uuid.uuid4().hex) for _ in range(runs)]:
             f.result()
     parts = []
     for entity in ENTITY_FOLDERS:
