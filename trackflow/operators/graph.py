@@ -26,9 +26,9 @@ def with_group_value(rows: DataFrame, key: str, other: str, value: Column) -> Da
     Rows get a slot by the hash of ``other``.  The aggregate is copied once per slot that its
     key uses, at most ``SLOTS`` times, and joined by key and slot.
     """
-    slotted = rows.withColumn("slot", F.pmod(F.xxhash64(other), F.lit(SLOTS)))
-    values = slotted.groupBy(key).agg(value, F.collect_set("slot").alias("slots"))
-    return slotted.join(values.withColumn("slot", F.explode("slots")).drop("slots"), [key, "slot"]).drop("slot")
+    slotted = rows.withColumn("_slot", F.pmod(F.xxhash64(other), F.lit(SLOTS)))
+    values = slotted.groupBy(key).agg(value, F.collect_set("_slot").alias("_slots"))
+    return slotted.join(values.withColumn("_slot", F.explode("_slots")).drop("_slots"), [key, "_slot"]).drop("_slot")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
