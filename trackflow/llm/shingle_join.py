@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackflow.llm import exchange, text
-from trackflow.operators.graph import connected_components
+from trackflow.operators.graph import SLOTS, connected_components, with_group_value
 from trackflow.session import checkpoint_root
 
 #: Sets up to this size have one part per shingle.  Larger ones have PARTS parts per element of
@@ -277,13 +277,15 @@ def _grouped(docs: DataFrame, k: int, similarity: float) -> DataFrame:
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links).select(F.col("node").alias("set_key"), "component")
 
     own = F.struct(F.coalesce(F.nullif("row_id", F.lit(exchange.NO_ID)), F.lit(2**63 - 1)).alias("id"), "row_hash", "row_id")
-    smallest = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min(own).alias("first"))
+    # Copies of one text may be very many: their rows are spread over slots, as in the components.
+    sets = sets.withColumn("slot", F.pmod(F.xxhash64(*exchange.ROW), F.lit(SLOTS)))
+    smallest = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min(own).alias("first"), F.collect_set("slot").alias("slots"))
     smallest = smallest.join(linked, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    of = smallest.groupBy("component").agg(F.min("first").alias("group_first"))
-    names = smallest.join(of, "component").select("set_key", "group_first").checkpoint()
+    names = with_group_value(smallest, "component", "set_key", F.min("first").alias("group_first"))
+    names = names.select("set_key", "group_first", F.explode("slots").alias("slot")).checkpoint()
     # Empty sets get keys of their own, so that they don't meet in one task.
     key = F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.xxhash64("row_id"))
-    found = sets.withColumn("set_key", key).join(names, "set_key", "left")
+    found = sets.withColumn("set_key", key).join(names, ["set_key", "slot"], "left")
     return found.select(*exchange.ROW, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group_first")).otherwise(own).alias("first"))
 
 
