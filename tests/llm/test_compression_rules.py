@@ -41,5 +41,17 @@ def test_repetition_and_noise_fail_and_prose_stays(spark):
     assert kept == {i for i, _ in good}
 
 
+def test_noise_after_the_last_full_chunk_counts(spark):
+    rng = random.Random(4)
+    letters = "etaoinshrdlucmfwypvbgk"
+    lexicon = ["".join(rng.choices(letters, range(22, 0, -1), k=rng.randrange(2, 9))) for _ in range(4000)]
+    prose = " ".join(lexicon[int(4000 * rng.random() ** 2)] for _ in range(3000))
+    noise = "".join(chr(rng.randrange(33, 127)) + " " * (rng.random() < 0.05) for _ in range(4000))[:3900]  # made up for the test
+    rows = [(1, prose[:8100]), (2, prose[:4100] + noise)]
+    found = {r.doc_id: r for r in compression_rules(corpus.table(spark, rows)).collect()}
+    assert found[1].kept and found[1].n_chunks == 2
+    assert not found[2].kept and not found[2].base_failed and found[2].bad_chunks == 1
+
+
 def test_empty_table(spark):
     assert compression_rules(corpus.table(spark, [])).count() == 0

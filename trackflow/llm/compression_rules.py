@@ -85,7 +85,8 @@ def judge(body: memoryview, packer: zstandard.ZstdCompressor) -> tuple[float, in
         good = in_band(size, ratio)
         return ratio, int(not good), 1, good
     bad = n = 0
-    for at in range(0, size - CHUNK_BYTES + 1, CHUNK_BYTES):
+    for at in range(0, size, CHUNK_BYTES):
+        at = min(at, size - CHUNK_BYTES)  # the last chunk is a full one that ends with the text
         chunk = body[at : at + CHUNK_BYTES]
         bad += not in_band(CHUNK_BYTES, len(packer.compress(chunk)) / CHUNK_BYTES)
         n += 1
