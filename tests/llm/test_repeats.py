@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
 from tests.llm import corpus
+from trackflow.llm import queries
 from trackflow.llm.block_repeats import drop_repeated_passages
 from trackflow.llm.phrase_repeats import drop_repeated_bytes
 
@@ -22,10 +24,26 @@ def _without_passages(rows, window):
     for row in rows:
         w = lists[row]
         gone = {j for i in range(len(w) - window + 1) if seen[tuple(w[i : i + window])] > 1 for j in range(i, i + window)}
-        out[row[0], " ".join(x for j, x in enumerate(w) if j not in gone), len(w), len(gone)] += 1
+        out[row[0], _cut(row[1] or "", gone), len(w), len(gone)] += 1
     return out
 
 
+def _cut(text, gone):
+    """The text as it was, without the words at some places; the longer gap beside each hole stays."""
+    gaps, left = corpus.WORD.split(text), corpus.words(text)
+    if gone and len(gone) == len(left):
+        return ""
+    out, hole = "", [gaps[0]]
+    for j, word in enumerate(left):
+        if j in gone:
+            hole.append(gaps[j + 1])
+        else:
+            ends = (hole[0], hole[-1])
+            out += (ends[0] if not out or len(ends[0]) > len(ends[1]) else ends[1]) + word
+            hole = [gaps[j + 1]]
+    return out + hole[-1]
+
+
 def test_passages_go_with_all_their_copies(spark):
     rows = corpus.texts()
     found = drop_repeated_passages(corpus.table(spark, rows)).select("doc_id", "text", "n_words", "n_removed").collect()
@@ -39,6 +57,22 @@ def test_passages_of_other_lengths(spark):
         assert Counter(map(tuple, found)) == _without_passages(rows, window)
 
 
+def test_layout_stays(spark):
+    passage = corpus.prose(random.Random(2), 40)
+    rows = [(1, "def f():\n\n    return  1\n"), (2, f"  One\n\n{passage}\n\n\tTwo  three\n"), (3, f"Four\n\n{passage}\n"), (4, f"{passage}\n"), (5, f"Five\n\n{passage} six")]
+    found = {r.doc_id: r.text for r in drop_repeated_passages(corpus.table(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "  One\n\n\tTwo  three\n", 3: "Four\n", 4: "", 5: "Five\n\nsix"}
+
+
+def test_digests_are_of_words_joined_by_one_space(spark, tmp_path):
+    rows = corpus.texts()
+    corpus.table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    want = Counter()
+    for (name, text, n, removed), k in _without_passages(rows, 35).items():
+        want[name, n, removed, hashlib.sha256(" ".join(corpus.words(text)).encode()).hexdigest()] += k
+    assert Counter(map(tuple, queries.repeated_passage_removal(spark, str(tmp_path)).collect())) == want
+
+
 def _without_bytes(rows, length):
     order = sorted(_distinct(rows), key=lambda r: (-1 if r[0] is None else r[0]))
     seen, kept = set(), {}

@@ -103,28 +103,31 @@ def _without(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             start, end, edges = text.words(data, bounds)
             for d in range(len(bounds) - 1):
                 a, b = int(edges[d]), int(edges[d + 1])
-                begin, stop = start[a:b], end[a:b]
-                removed = 0
+                body, removed = data[bounds[d] : bounds[d + 1]], 0
                 if starts[first + d]:
                     gone = text.covered(repeats.positions(starts[first + d], counts[first + d]), window, b - a)
-                    begin, stop, removed = begin[~gone], stop[~gone], int(gone.sum())
+                    body, removed = _cut(body, start[a:b] - bounds[d], end[a:b] - bounds[d], gone), int(gone.sum())
                 n_words.append(b - a)
                 n_removed.append(removed)
-                kept.append(_joined(data, begin, stop))
+                kept.append(body.tobytes())
         carried = {name: batch.column(name) for name in ("doc_id", "rest") if name in batch.schema.names}
         yield pa.RecordBatch.from_pydict({**carried, "text": pa.array(kept, pa.string()), "n_words": n_words, "n_removed": n_removed})
 
 
-def _joined(data: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> bytes:
-    """The words with one space between each two."""
-    if not len(begin):
-        return b""
-    size = stop - begin + 1
-    at = np.cumsum(size) - size
-    source = np.arange(size.sum()) + np.repeat(begin - at, size)
-    out = data[np.minimum(source, len(data) - 1)]
-    out[at + size - 1] = 32
-    return out[:-1].tobytes()
+def _cut(body: np.ndarray, begin: np.ndarray, stop: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """A text without some of its words.
+
+    Where a run of words goes, the longer white space beside it stays, such as a paragraph
+    break; at either end of the text it is the outer one.
+    """
+    if gone.all():
+        return body[:0]
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+    first, after = edges[::2], edges[1::2]
+    before, last, following = stop[first - 1], stop[after - 1], np.append(begin, len(body))[after]
+    keep_first = (first == 0) | ((after < len(gone)) & (begin[first] - before > following - last))
+    left, right = np.where(keep_first, begin[first], before), np.where(keep_first, following, last)
+    return np.concatenate([body[a:b] for a, b in zip([0, *right], [*left, len(body)])])
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 35, rest: Column | None = None) -> DataFrame:
@@ -134,8 +137,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, rest: Column | Non
 
     A passage is ``window`` consecutive words; each one that also starts anywhere else,
     in any document, is removed with all its copies.  Words are the runs of bytes between
-    ASCII white space, compared exactly, and the kept ones are joined by one space.  Null
-    and empty texts give an empty text.  Rows equal in id and text count as one document.
+    ASCII white space, compared exactly.  All else stays as it is, line breaks and indentation
+    included; a text that loses all its words is empty, and so is a null one.  Rows equal in
+    id and text count as one document.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)

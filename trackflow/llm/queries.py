@@ -35,9 +35,10 @@ def repeated_byte_removal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
-    """What stays of each document without passages of 35 words that occur twice."""
+    """What stays of each document without passages of 35 words that occur twice, its words joined by one space."""
     found = block_repeats.drop_repeated_passages(_table(spark, root, "documents"))
-    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("text", r"[ \t-\r]+", " "))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def compression_quality(spark: SparkSession, root: str) -> DataFrame:
