@@ -52,16 +52,45 @@ def test_windows_hold_neighbours():
     """Two themes that alternate in the input are packed apart."""
     rng = np.random.default_rng(1)
     docs = [rng.integers(1 + 1000 * (i % 2), 200 + 1000 * (i % 2), 50).astype(np.uint32) for i in range(64)]
-    done, rest = packing.fill(docs, 200)
+    done, rest = packing.fill(docs, 200, np.ones(2000), 50)
     assert len(done) == 16 and not rest
     mixed = sum(len({d % 2 for d, _, _ in row}) > 1 for row in done)
     assert mixed <= 1
 
 
+def test_all_shared_tokens_count():
+    """The nearest document shares none of the seed's 30 rarest tokens, but all of its others."""
+    seed, near = np.arange(300), np.arange(30, 300)
+    others = [np.append(np.arange(k, k + 3), np.arange(1000 + 300 * k, 1250 + 300 * k)) for k in range(28)]
+    docs = [d.astype(np.uint32) for d in (seed, *others, near)]
+    idf = np.where(np.arange(10000) < 30, 2.0, 1.0)
+    done, _ = packing.fill(docs, 570, idf, 270)
+    assert [d for d, _, _ in done[0]] == [0, 29]
+
+
+def test_neighbours_meet_from_all_partitions(spark):
+    """Groups of four related documents, far apart in the input and in more than one partition."""
+    rng = random.Random(3)
+    known = packing.tokenizer(os.environ["TOKENIZER_DIR"]).token_byte_values()
+    words = [w.decode() for w in known if len(w) > 4 and w[:1] == b" " and w[1:].isalpha()]  # a token each
+    themes = [rng.sample(words, 30) for _ in range(60)]
+    rows = [(i, "".join(rng.choices(themes[i % 60], k=120))) for i in range(240)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        windows = defaultdict(set)
+        for p in _pieces(spark, rows, window=512):
+            windows[p.sequence_id].add(p.doc_id)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    beside = {d: {x for w in windows.values() if d in w for x in w} for d in range(240)}
+    met = sum(any(x != d and x % 60 == d % 60 for x in beside[d]) for d in range(240))
+    assert met > 200
+
+
 def test_shards_hand_on_what_is_left(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD", 3000)
     rows = [(i, corpus.prose(random.Random(i), 150)) for i in range(40)]
-    body = lambda batches: packing._packed(batches, os.environ["TOKENIZER_DIR"], 256)
+    body = lambda batches: packing._packed(packing._tokens(batches, os.environ["TOKENIZER_DIR"], 256), 256, np.ones(1 << 16), 100)
     table = corpus.table(spark, rows).select("doc_id", "text").toArrow()
     monkeypatch.setattr(packing, "TaskContext", type("Context", (), {"get": staticmethod(lambda: type("Task", (), {"partitionId": lambda self: 3})())}))
     seen, windows = defaultdict(list), Counter()

@@ -1,15 +1,20 @@
 """Packing documents into training windows beside their lexical neighbours.
 
-Documents are tokenised and long ones fill whole windows alone.  What is left of each joins
-a shard with its own BM25 index over token ids.  A seed document opens a window, the index
-returns unused neighbours, and they fill the window in order of their scores; the one that
-doesn't fit is cut, and its rest is the next seed.  So every window is full but for the last
-one of a partition, which is cut into windows whose lengths are powers of two.
+Documents are tokenised and long ones fill whole windows alone.  What is left of each is
+sorted by place: a sample of the corpus is a two-level map, and a document's place is the
+sampled one that BM25 finds nearest, so related documents from all over the corpus lie together.
+
+Stretches of that order are shards with an index each, with token weights of the whole corpus.
+A seed document opens a window, the index returns unused neighbours, and they fill the window
+in order of their scores; the one that doesn't fit is cut, and its rest is the next seed.  So
+every window is full but for the last one of a partition, which is cut into windows whose
+lengths are powers of two.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,16 +24,20 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trackflow.session import scratch_dir
 
 WINDOW = 1024
 #: Tokens of a shard.
 SHARD = 1 << 21
-#: A query is the seed's most telling tokens.
-QUERY_TERMS = 24
+#: Documents of the map, about.
+SAMPLE = 1 << 12
 K1, B = 1.2, 0.75
 RANKS = "byte_bpe_50k.tiktoken"
 #: The splitting rule of that vocabulary: contractions, words, numbers, other characters, white space.
 PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+TOKENS = "doc_id long, start long, ids binary, doc_tokens long, row long"
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -41,70 +50,105 @@ def tokenizer(folder: str) -> tiktoken.Encoding:
 
 
 class Index:
-    """BM25 over the token ids of a shard's documents."""
+    """BM25 over the token ids of some documents of a corpus.
+
+    ``idf`` has the weight of each token id in the corpus, ``mean`` is its documents' mean length.
+    """
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean: float):
         n = len(docs)
         size = np.array([len(d) for d in docs])
-        code = np.concatenate([np.zeros(0, np.int64), *docs]).astype(np.int64) * n + np.repeat(np.arange(n), size)
+        code = np.concatenate(docs).astype(np.int64) * n + np.repeat(np.arange(n), size)
         code, tf = np.unique(code, return_counts=True)
         terms, self.docs = code // n, code % n
-        self.terms, self.first = np.unique(terms, return_index=True)
-        self.last = np.append(self.first[1:], len(terms))
-        df = self.last - self.first
-        idf = np.log1p((n - df + 0.5) / (df + 0.5))
-        tf = tf / (tf + K1 * (1 - B + B * size[self.docs] / size.mean()))
-        self.weight = np.repeat(idf, df) * tf
-        # Each document's terms, the most telling first; a term that no other document has finds nothing.
-        shared = np.repeat(df > 1, df)
-        at = np.flatnonzero(shared)
-        at = at[np.lexsort((-self.weight[at], self.docs[at]))]
-        self.query = np.searchsorted(self.terms, terms[at])
-        self.begin = np.searchsorted(self.docs[at], np.arange(n + 1))
+        self.edges = np.searchsorted(terms, np.arange(len(idf) + 1)).astype(np.int32)
+        self.weight = idf[terms] * tf / (tf + K1 * (1 - B + B * size[self.docs] / mean))
         self.n = n
 
-    def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a telling token with the seed, best first."""
-        terms = self.query[self.begin[seed] : min(self.begin[seed] + QUERY_TERMS, self.begin[seed + 1])]
-        if not len(terms):
-            return terms
-        spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.last[terms].tolist())]
-        score = np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), self.n)
+    def scores(self, terms: np.ndarray) -> np.ndarray:
+        """The score of each document for distinct token ids."""
+        spans = [slice(a, b) for a, b in zip(self.edges[terms].tolist(), self.edges[terms + 1].tolist()) if a < b]
+        if not spans:
+            return np.zeros(self.n)
+        return np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), self.n)
+
+    def forget(self, used: np.ndarray) -> None:
+        """Leave out documents that are no longer looked for."""
+        keep = ~used[self.docs]
+        self.edges = np.append(0, np.cumsum(keep, dtype=np.int32))[self.edges]
+        self.docs, self.weight = self.docs[keep], self.weight[keep]
+
+    def neighbours(self, ids: np.ndarray, used: np.ndarray) -> Iterator[int]:
+        """Unused documents that share a token with ``ids``, best first."""
+        score = self.scores(np.unique(ids))
         score[used] = 0
         found = np.flatnonzero(score)
-        return found[np.argsort(-score[found], kind="stable")]
+        few = 32  # mostly enough to fill a window
+        if len(found) > few:
+            order = np.argpartition(-score[found], few)
+            best, found = found[order[:few]], found[order[few:]]
+            yield from best[np.argsort(-score[best], kind="stable")].tolist()
+        yield from found[np.argsort(-score[found], kind="stable")].tolist()
+
+
+def tour(docs: list[np.ndarray], idf: np.ndarray, mean: float) -> list[np.ndarray]:
+    """The documents in an order in which each is followed by its nearest one of those still left."""
+    index, used, at = Index(docs, idf, mean), np.zeros(len(docs), bool), 0
+    order = []
+    while len(order) < len(docs):
+        order.append(docs[at])
+        used[at] = True
+        at = next(index.neighbours(docs[at], used), int(used.argmin()))
+    return order
+
+
+class Map:
+    """Places of documents by their nearest ones in a sample, found in two steps."""
+
+    def __init__(self, sample: list[np.ndarray], idf: np.ndarray, mean: float):
+        n = math.isqrt(len(sample))
+        heads = tour(sample[:n], idf, mean)
+        self.heads = Index(heads, idf, mean)
+        below = [[head] for head in heads]
+        for ids in sample[n:]:
+            below[self.heads.scores(np.unique(ids)).argmax()].append(ids)
+        self.below = [Index(tour(docs, idf, mean), idf, mean) for docs in below]
+
+    def place(self, ids: np.ndarray) -> int:
+        """Equal for documents with the same nearest and second nearest one, close for those with the same nearest."""
+        terms = np.unique(ids)
+        head = int(self.heads.scores(terms).argmax())
+        score = self.below[head].scores(terms)
+        best = int(score.argmax())
+        score[best] = -1
+        return head << 40 | best << 20 | int(score.argmax())
 
 
 Piece = tuple[int, int, int]  # document of the shard, first id, number of ids
 
 
-def fill(docs: list[np.ndarray], window: int) -> tuple[list[list[Piece]], list[Piece]]:
-    """Full windows of pieces, and the pieces of one that stayed open."""
+def fill(docs: list[np.ndarray], window: int, idf: np.ndarray, mean: float) -> tuple[list[list[Piece]], list[Piece]]:
+    """Full windows of pieces, and the pieces of one that stayed open; no document is longer than a window."""
     done: list[list[Piece]] = []
-    rest = []
-    for d, ids in enumerate(docs):
-        whole = len(ids) // window * window
-        done += [[(d, at, window)] for at in range(0, whole, window)]
-        rest.append(whole)
-    rest = np.array(rest, np.int64)
-    left = np.array([len(d) for d in docs], np.int64) - rest
-    index = Index([d[r:] for d, r in zip(docs, rest)])
-    used = left == 0
+    index = Index(docs, idf, mean)
+    used = np.zeros(len(docs), bool)
     row: list[Piece] = []
-    room, seed, cursor = window, -1, 0
+    room, seed, cursor, unused, indexed = window, -1, 0, len(docs), len(docs)
 
     def put(d: int) -> None:
-        """Add a document to the open window, and to new ones as long as it doesn't fit."""
-        nonlocal row, room, seed
+        """Add a document to the open window, and what doesn't fit to a new one."""
+        nonlocal row, room, seed, unused
         used[d] = True
-        take = min(room, int(left[d]))
-        row.append((d, int(rest[d]), take))
+        unused -= 1
+        size = len(docs[d])
+        take = min(room, size)
+        row.append((d, 0, take))
         room -= take
         if not room:
             done.append(row)
             row, room, seed = [], window, -1
-            if take < left[d]:
-                row, room, seed = [(d, int(rest[d]) + take, int(left[d]) - take)], window - int(left[d]) + take, d
+            if take < size:
+                row, room, seed = [(d, take, size - take)], window - size + take, d
 
     while True:
         if seed < 0:
@@ -115,7 +159,10 @@ def fill(docs: list[np.ndarray], window: int) -> tuple[list[list[Piece]], list[P
             seed = cursor
             put(cursor)
         here = len(done)
-        for d in index.neighbours(seed, used).tolist() if seed >= 0 else ():
+        if unused < 0.7 * indexed:
+            index.forget(used)
+            indexed = unused
+        for d in index.neighbours(docs[seed], used) if seed >= 0 else ():
             put(d)
             if len(done) > here:
                 break
@@ -128,15 +175,56 @@ def powers(n: int) -> list[int]:
     return [1 << b for b in range(n.bit_length() - 1, -1, -1) if n >> b & 1]
 
 
-def _packed(batches: Iterator[pa.RecordBatch], folder: str, window: int) -> Iterator[pa.RecordBatch]:
+def _tokens(batches: Iterator[pa.RecordBatch], folder: str, window: int) -> Iterator[pa.RecordBatch]:
+    """The ids of each document in rows of a window, the last one with what is left."""
     encode = tokenizer(folder).encode_ordinary
-    sequence = TaskContext.get().partitionId() << 33
+    row = TaskContext.get().partitionId() << 33
+    for batch in batches:
+        for first in range(0, len(batch), 1000):
+            part = batch.slice(first, 1000)
+            out = []
+            for name, body in zip(part.column("doc_id").to_pylist(), part.column("text")):
+                ids = np.array([*encode(body.as_py() or ""), 0], np.uint32)
+                out += [(name, at, ids[at : at + window].tobytes(), len(ids)) for at in range(0, len(ids), window)]
+            names, starts, bodies, sizes = zip(*out)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(names, pa.int64()), pa.array(starts, pa.int64()), pa.array(bodies, pa.binary()), pa.array(sizes, pa.int64()),
+                pa.array(np.arange(row, row + len(out))),
+            ], names=["doc_id", "start", "ids", "doc_tokens", "row"])
+            row += len(out)
+
+
+def _ids(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(ids.as_buffer(), np.uint32) for ids in column]
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents each token id is; at -1, the length of all."""
+    found, total = np.zeros(1 << 16, np.int64), 0
+    for batch in batches:
+        for ids in _ids(batch.column("ids")):
+            top = int(ids.max())
+            if top >= len(found):
+                found = np.append(found, np.zeros(top, np.int64))
+            found[ids] += 1  # once for each distinct id
+            total += len(ids)
+    there = np.flatnonzero(found)
+    yield pa.RecordBatch.from_pydict({"token": np.append(-1, there), "n": np.append(total, found[there])})
+
+
+def _placed(batches: Iterator[pa.RecordBatch], places: Map) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("place", pa.array([places.place(ids) for ids in _ids(batch.column("ids"))], pa.int64()))
+
+
+def _packed(batches: Iterator[pa.RecordBatch], window: int, idf: np.ndarray, mean: float) -> Iterator[pa.RecordBatch]:
+    sequence = 1 << 62 | TaskContext.get().partitionId() << 33  # apart from the rows of whole windows
     names: list[int | None] = []
     docs: list[np.ndarray] = []
 
     def flush(end: bool) -> Iterator[pa.RecordBatch]:
         nonlocal names, docs, sequence
-        done, open_row = fill(docs, window)
+        done, open_row = fill(docs, window, idf, mean)
         if end and open_row:
             sizes = powers(sum(n for _, _, n in open_row))
             row: list[Piece] = []
@@ -165,12 +253,11 @@ def _packed(batches: Iterator[pa.RecordBatch], folder: str, window: int) -> Iter
     sizes_of: list[int] = []
     held = 0
     for batch in batches:
-        for name, body in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.array([*encode(body.as_py() or ""), 0], np.uint32)
+        for name, start, size, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "doc_tokens")), _ids(batch.column("ids"))):
             names.append(name)
             docs.append(ids)
-            offsets.append(0)
-            sizes_of.append(len(ids))
+            offsets.append(start)
+            sizes_of.append(size)
             held += len(ids)
             if held >= SHARD:
                 yield from flush(False)
@@ -187,8 +274,30 @@ def pack(docs: DataFrame, folder: str | None = None, window: int = WINDOW) -> Da
     place in the sequence.  Each id of each row is in exactly one piece, repeated rows
     included.  ``folder`` holds the vocabulary (default: the environment's TOKENIZER_DIR).
 
-    Neighbours are looked for among the rows of one partition, in shards of about two million
-    tokens.  Read ``docs`` from a table, so that a repeated task finds its rows in the same order.
+    The token ids are written to the session's checkpoint folder first.  Neighbours are looked
+    for in shards of about two million tokens, after documents were sorted by what they share.
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(lambda batches: _packed(batches, folder, window), SCHEMA)
+    spark = docs.sparkSession
+    path = scratch_dir(spark, "tokens")
+    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
+    texts.mapInArrow(lambda batches: _tokens(batches, folder, window), TOKENS).write.parquet(path, compression="zstd")
+    tokens = spark.read.schema(TOKENS).parquet(path)
+    full = F.octet_length("ids") == 4 * window
+    whole = tokens.where(full).select("doc_id", "start", "ids", "doc_tokens", F.col("row").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    rest = tokens.where(~full)
+
+    counts = rest.select("ids").mapInArrow(_frequencies, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    count = dict(zip(counts.column("token").to_pylist(), counts.column("n").to_pylist()))
+    n = count.get(0, 0)  # each document ends with this id
+    if not n:
+        return whole
+    mean = count.pop(-1) / n
+    df = np.zeros(max(count) + 1)
+    df[list(count)] = list(count.values())
+    idf = np.log1p((n - df + 0.5) / (df + 0.5))
+    sample = rest.where(F.pmod(F.xxhash64("row"), F.lit(n)) < SAMPLE).select("ids").toArrow().column("ids")
+    places = Map(_ids(sample) or [np.zeros(1, np.uint32)], idf, mean)
+    near = rest.mapInArrow(lambda batches: _placed(batches, places), f"{TOKENS}, place long")
+    near = near.repartitionByRange("place", "row").sortWithinPartitions("place", "row")
+    return whole.unionByName(near.mapInArrow(lambda batches: _packed(batches, window, idf, mean), SCHEMA))
