@@ -4,13 +4,13 @@ A rolling hash over 8 bytes is the trigger: for strings of 100 bytes, the positi
 smallest hash among 52 in a row ends one phrase and starts the next.  Phrases
 overlap, so that every string of the wanted length lies whole in exactly one phrase, and
 equal strings always lie at the same place of phrases with the same trigger text.  That
-splits suffix sorting in two:
+splits the search in two:
 
 * the parse: phrases are grouped by the text after their trigger.  Where all phrases of a
-  group are equal, their suffixes are equal too, and corpus order (document, position)
+  group are equal, their strings are equal too, and corpus order (document, position)
   alone says which copy came first.  Long copies are settled here, phrase by phrase.
-* the dictionary: where phrases of a group differ, the suffixes of each distinct phrase are
-  sorted by their first bytes, and the first one in corpus order stays.
+* the dictionary: where phrases of a group differ, the strings of each distinct phrase are
+  compared by their 64-bit hashes, and the first of equal ones in corpus order stays.
 
 Only the dictionary step looks at single byte positions, and it sees each distinct phrase
 once.
@@ -145,7 +145,7 @@ def _per_document(table: pa.Table) -> pa.Table:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The strings of distinct phrases, to be sorted by their bytes."""
+    """The strings of distinct phrases, to be compared by their hashes."""
     parts: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         row_id, row_hash = exchange.column(batch, "row_id"), exchange.column(batch, "row_hash")
