@@ -62,10 +62,11 @@ def test_all_shared_tokens_count():
     """The nearest document shares none of the seed's 30 rarest tokens, but all of its others."""
     seed, near = np.arange(300), np.arange(30, 300)
     others = [np.append(np.arange(k, k + 3), np.arange(1000 + 300 * k, 1250 + 300 * k)) for k in range(28)]
+    others += [np.append(np.arange(30 + 27 * (k % 10), 57 + 27 * (k % 10)), np.arange(10000 + 300 * k, 10250 + 300 * k)) for k in range(50)]
     docs = [d.astype(np.uint32) for d in (seed, *others, near)]
-    idf = np.where(np.arange(10000) < 30, 2.0, 1.0)
+    idf = np.where(np.arange(30000) < 30, 2.0, 1.0)
     done, _ = packing.fill(docs, 570, idf, 270)
-    assert [d for d, _, _ in done[0]] == [0, 29]
+    assert [d for d, _, _ in done[0]] == [0, len(docs) - 1]
 
 
 def test_neighbours_meet_from_all_partitions(spark):
