@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.llm import (
@@ -12,8 +12,11 @@ from trackflow.llm import (
     mixing,
     neighbours,
     packing,
+    periodic_runs,
     phrase_repeats,
     quality,
+    ranked_search,
+    secret_ledger,
     shingle_join,
     toxicity,
     web_archive,
@@ -99,3 +102,43 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = _table(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds what looks like a secret."""
+    docs, ledger = _table(spark, root, "documents"), scratch_dir(spark, "secrets")
+    secret_ledger.scan(docs, ledger)
+    found = secret_ledger.findings(docs, ledger, ["doc_id"])
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    basic = [rule.kind for rule in secret_ledger.RULES[:3]]
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
+    return found.select("doc_id", *counts, F.sha2(listed(of(*basic)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the most repeated one, and digests of all and of what stays."""
+    found = periodic_runs.collapse_runs(docs)
+
+    def more_often(best: Column, run: Column) -> Column:
+        """Runs come by start, then period, so the first of equal ones stays."""
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    words = F.trim(F.regexp_replace("text", r"[ \t-\r]+", " "))
+    best = found.withColumn("best", F.reduce("runs", none, more_often))
+    return best.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*", F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2(words, 256).alias("collapsed_sha256"),
+    )
