@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,9 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from trackflow.llm.text import mix
 from trackflow.session import scratch_dir
 
 WINDOW = 1024
@@ -34,7 +37,8 @@ SHARD = 1 << 21
 #: Documents of the map, about.
 SAMPLE = 1 << 12
 K1, B = 1.2, 0.75
-RANKS = "byte_bpe_50k.tiktoken"
+#: The same vocabulary twice: as ranks, which are fast, and for texts that those can't split.
+RANKS, WHOLE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 #: The splitting rule of that vocabulary: contractions, words, numbers, other characters, white space.
 PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 TOKENS = "doc_id long, start long, ids binary, doc_tokens long, row long"
@@ -49,34 +53,74 @@ def tokenizer(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+#: White space too long for the splitting rule's stack.
+GAP = re.compile(r"(?<!\s)\s{50000}")
+
+
+@lru_cache(maxsize=2)
+def _patient(folder: str) -> Tokenizer:
+    found = Tokenizer.from_file(os.path.join(folder, WHOLE))
+    found.encode_special_tokens = True
+    return found
+
+
+def token_ids(body: str, folder: str) -> np.ndarray:
+    """The ids of a text, with id 0 at its end."""
+    if len(body) >= 50000 and GAP.search(body):
+        ids = np.array(_patient(folder).encode(body, add_special_tokens=False).ids, np.uint32)
+    else:
+        ids = tokenizer(folder).encode_to_numpy(body, disallowed_special=())
+    return np.append(ids, np.uint32(0))
+
+
 class Index:
     """BM25 over the token ids of some documents of a corpus.
 
     ``idf`` has the weight of each token id in the corpus, ``mean`` is its documents' mean length.
+    Token ids that many of the documents have are kept as rows of a table, all others as postings.
     """
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean: float):
-        n = len(docs)
+        self.n = n = len(docs)
         size = np.array([len(d) for d in docs])
         code = np.concatenate(docs).astype(np.int64) * n + np.repeat(np.arange(n), size)
         code, tf = np.unique(code, return_counts=True)
-        terms, self.docs = code // n, code % n
-        self.edges = np.searchsorted(terms, np.arange(len(idf) + 1)).astype(np.int32)
-        self.weight = idf[terms] * tf / (tf + K1 * (1 - B + B * size[self.docs] / mean))
-        self.n = n
+        terms, found = code // n, code % n
+        weight = (idf[terms] * tf / (tf + K1 * (1 - B + B * size[found] / mean))).astype(np.float32)
+        known, terms, count = np.unique(terms, return_inverse=True, return_counts=True)
+        common = np.flatnonzero(count > max(n / 32, 8))
+        self.row = np.full(len(known), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        many = self.row[terms] >= 0
+        self.table = np.zeros((len(common), n), np.float32)
+        self.table[self.row[terms[many]], found[many]] = weight[many]
+        count[common] = 0
+        self.known = known.astype(np.uint32)
+        self.first = (np.cumsum(count) - count).astype(np.int32)
+        self.count = count.astype(np.int32)
+        self.docs, self.weight = found[~many].astype(np.int32), weight[~many]
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """The score of each document for distinct token ids."""
-        spans = [slice(a, b) for a, b in zip(self.edges[terms].tolist(), self.edges[terms + 1].tolist()) if a < b]
-        if not spans:
-            return np.zeros(self.n)
-        return np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), self.n)
-
-    def forget(self, used: np.ndarray) -> None:
-        """Leave out documents that are no longer looked for."""
-        keep = ~used[self.docs]
-        self.edges = np.append(0, np.cumsum(keep, dtype=np.int32))[self.edges]
-        self.docs, self.weight = self.docs[keep], self.weight[keep]
+        return self.all_scores(terms, np.array([0, len(terms)]))[0]
+
+    def all_scores(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The same for many queries at once, a row each; no query may be empty."""
+        query = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        at = np.minimum(np.searchsorted(self.known, terms.astype(np.uint32, copy=False)), len(self.known) - 1)
+        there = self.known[at] == terms
+        terms, query = at[there], query[there]
+        row, count = self.row[terms], self.count[terms]
+        rare = np.flatnonzero(count)
+        size = count[rare]
+        at = np.arange(size.sum()) + np.repeat(self.first[terms[rare]] - (np.cumsum(size) - size), size)
+        place = self.docs[at] + np.repeat(query[rare] * self.n, size)
+        score = np.bincount(place, self.weight[at], (len(bounds) - 1) * self.n).astype(np.float64, copy=False).reshape(-1, self.n)
+        common = np.flatnonzero(row >= 0)
+        edges = np.searchsorted(query[common], np.arange(len(bounds)))
+        for q in np.flatnonzero(np.diff(edges)).tolist():
+            score[q] += self.table[row[common[edges[q] : edges[q + 1]]]].sum(axis=0)
+        return score
 
     def neighbours(self, ids: np.ndarray, used: np.ndarray) -> Iterator[int]:
         """Unused documents that share a token with ``ids``, best first."""
@@ -114,14 +158,20 @@ class Map:
             below[self.heads.scores(np.unique(ids)).argmax()].append(ids)
         self.below = [Index(tour(docs, idf, mean), idf, mean) for docs in below]
 
-    def place(self, ids: np.ndarray) -> int:
+    def places(self, docs: list[np.ndarray]) -> np.ndarray:
         """Equal for documents with the same nearest and second nearest one, close for those with the same nearest."""
-        terms = np.unique(ids)
-        head = int(self.heads.scores(terms).argmax())
-        score = self.below[head].scores(terms)
-        best = int(score.argmax())
-        score[best] = -1
-        return head << 40 | best << 20 | int(score.argmax())
+        terms = [np.unique(ids) for ids in docs]
+        sizes = np.array([len(t) for t in terms])
+        flat, bounds = np.concatenate(terms), np.append(0, np.cumsum(sizes))
+        head = self.heads.all_scores(flat, bounds).argmax(axis=1)
+        order = np.argsort(head, kind="stable")
+        place = np.empty(len(docs), np.int64)
+        for own in np.split(order, np.flatnonzero(np.diff(head[order])) + 1):
+            score = self.below[head[own[0]]].all_scores(np.concatenate([terms[d] for d in own]), np.append(0, np.cumsum(sizes[own])))
+            best = score.argmax(axis=1)
+            score[np.arange(len(own)), best] = -1
+            place[own] = head[own[0]] << 40 | best << 20 | score.argmax(axis=1)
+        return place
 
 
 Piece = tuple[int, int, int]  # document of the shard, first id, number of ids
@@ -133,13 +183,12 @@ def fill(docs: list[np.ndarray], window: int, idf: np.ndarray, mean: float) -> t
     index = Index(docs, idf, mean)
     used = np.zeros(len(docs), bool)
     row: list[Piece] = []
-    room, seed, cursor, unused, indexed = window, -1, 0, len(docs), len(docs)
+    room, seed, cursor = window, -1, 0
 
     def put(d: int) -> None:
         """Add a document to the open window, and what doesn't fit to a new one."""
-        nonlocal row, room, seed, unused
+        nonlocal row, room, seed
         used[d] = True
-        unused -= 1
         size = len(docs[d])
         take = min(room, size)
         row.append((d, 0, take))
@@ -159,9 +208,6 @@ def fill(docs: list[np.ndarray], window: int, idf: np.ndarray, mean: float) -> t
             seed = cursor
             put(cursor)
         here = len(done)
-        if unused < 0.7 * indexed:
-            index.forget(used)
-            indexed = unused
         for d in index.neighbours(docs[seed], used) if seed >= 0 else ():
             put(d)
             if len(done) > here:
@@ -177,14 +223,13 @@ def powers(n: int) -> list[int]:
 
 def _tokens(batches: Iterator[pa.RecordBatch], folder: str, window: int) -> Iterator[pa.RecordBatch]:
     """The ids of each document in rows of a window, the last one with what is left."""
-    encode = tokenizer(folder).encode_ordinary
     row = TaskContext.get().partitionId() << 33
     for batch in batches:
         for first in range(0, len(batch), 1000):
             part = batch.slice(first, 1000)
             out = []
             for name, body in zip(part.column("doc_id").to_pylist(), part.column("text")):
-                ids = np.array([*encode(body.as_py() or ""), 0], np.uint32)
+                ids = token_ids(body.as_py() or "", folder)
                 out += [(name, at, ids[at : at + window].tobytes(), len(ids)) for at in range(0, len(ids), window)]
             names, starts, bodies, sizes = zip(*out)
             yield pa.RecordBatch.from_arrays([
@@ -212,9 +257,18 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"token": np.append(-1, there), "n": np.append(total, found[there])})
 
 
-def _placed(batches: Iterator[pa.RecordBatch], places: Map) -> Iterator[pa.RecordBatch]:
+def _spread(place: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Orders by place, and rows of the same place at random."""
+    return place << 16 | (mix(row.astype(np.uint64)) >> np.uint64(48)).astype(np.int64)
+
+
+def _placed(batches: Iterator[pa.RecordBatch], places: Map, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Adds each document's place in the order, and the stretch between ``edges`` that it falls in."""
     for batch in batches:
-        yield batch.append_column("place", pa.array([places.place(ids) for ids in _ids(batch.column("ids"))], pa.int64()))
+        for first in range(0, len(batch), 1000):
+            part = batch.slice(first, 1000)
+            place = _spread(places.places(_ids(part.column("ids"))), part.column("row").to_numpy())
+            yield part.append_column("place", pa.array(place)).append_column("part", pa.array(np.searchsorted(edges, place, side="right").astype(np.int32)))
 
 
 def _packed(batches: Iterator[pa.RecordBatch], window: int, idf: np.ndarray, mean: float) -> Iterator[pa.RecordBatch]:
@@ -296,8 +350,13 @@ def pack(docs: DataFrame, folder: str | None = None, window: int = WINDOW) -> Da
     df = np.zeros(max(count) + 1)
     df[list(count)] = list(count.values())
     idf = np.log1p((n - df + 0.5) / (df + 0.5))
-    sample = rest.where(F.pmod(F.xxhash64("row"), F.lit(n)) < SAMPLE).select("ids").toArrow().column("ids")
-    places = Map(_ids(sample) or [np.zeros(1, np.uint32)], idf, mean)
-    near = rest.mapInArrow(lambda batches: _placed(batches, places), f"{TOKENS}, place long")
-    near = near.repartitionByRange("place", "row").sortWithinPartitions("place", "row")
+    sample = rest.where(F.pmod(F.xxhash64("row"), F.lit(n)) < SAMPLE).select("ids", "row").toArrow()
+    known = _ids(sample.column("ids")) or [np.zeros(1, np.uint32)]
+    places = Map(known, idf, mean)
+    # The sample's places tell where to cut the order into equal parts, so that documents are placed only once.
+    order = np.sort(_spread(places.places(known), np.arange(len(known))))
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), int(mean * n) // SHARD + 1)
+    edges = order[np.arange(1, parts) * len(order) // parts]
+    near = rest.mapInArrow(lambda batches: _placed(batches, places, edges), f"{TOKENS}, place long, part int")
+    near = near.repartitionById(parts, F.col("part")).sortWithinPartitions("place", "row")
     return whole.unionByName(near.mapInArrow(lambda batches: _packed(batches, window, idf, mean), SCHEMA))
