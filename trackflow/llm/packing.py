@@ -33,7 +33,9 @@ from trackflow.session import scratch_dir
 
 WINDOW = 1024
 #: Tokens of a shard.
-SHARD = 1 << 21
+SHARD = 1 << 20
+#: Tasks get a shard each, but there are no more of them than this or the session's shuffle partitions.
+PARTS = 10_000
 #: Documents of the map, about.
 SAMPLE = 1 << 12
 K1, B = 1.2, 0.75
@@ -73,6 +75,15 @@ def token_ids(body: str, folder: str) -> np.ndarray:
     return np.append(ids, np.uint32(0))
 
 
+def distinct(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct token ids of each document, how often it has them, and the bounds of the documents."""
+    code = np.repeat(np.arange(len(docs)) << 32, [len(d) for d in docs]) | np.concatenate(docs)
+    code.sort()
+    first = np.flatnonzero(np.diff(code, prepend=-1))
+    code, count = code[first], np.diff(first, append=len(code))
+    return (code & 0xFFFFFFFF).astype(np.uint32), count, np.searchsorted(code, np.arange(len(docs) + 1) << 32)
+
+
 class Index:
     """BM25 over the token ids of some documents of a corpus.
 
@@ -82,12 +93,16 @@ class Index:
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean: float):
         self.n = n = len(docs)
+        self.names = np.arange(n)
         size = np.array([len(d) for d in docs])
-        code = np.concatenate(docs).astype(np.int64) * n + np.repeat(np.arange(n), size)
-        code, tf = np.unique(code, return_counts=True)
-        terms, found = code // n, code % n
+        terms, tf, self.bounds = distinct(docs)
+        found = np.repeat(np.arange(n), np.diff(self.bounds))
         weight = (idf[terms] * tf / (tf + K1 * (1 - B + B * size[found] / mean))).astype(np.float32)
-        known, terms, count = np.unique(terms, return_inverse=True, return_counts=True)
+        count = np.bincount(terms, minlength=len(idf))
+        known = np.flatnonzero(count)
+        place = np.cumsum(count > 0) - 1
+        count, terms = count[known], place[terms]
+        self.terms = terms.astype(np.int32)  # of each document, as places among the known ones
         common = np.flatnonzero(count > max(n / 32, 8))
         self.row = np.full(len(known), -1, np.int32)
         self.row[common] = np.arange(len(common))
@@ -98,41 +113,53 @@ class Index:
         self.known = known.astype(np.uint32)
         self.first = (np.cumsum(count) - count).astype(np.int32)
         self.count = count.astype(np.int32)
-        self.docs, self.weight = found[~many].astype(np.int32), weight[~many]
-
-    def scores(self, terms: np.ndarray) -> np.ndarray:
-        """The score of each document for distinct token ids."""
-        return self.all_scores(terms, np.array([0, len(terms)]))[0]
+        by_term = np.argsort(terms[~many].astype(np.int32), kind="stable")
+        self.docs, self.weight = found[~many][by_term].astype(np.int32), weight[~many][by_term]
 
     def all_scores(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The same for many queries at once, a row each; no query may be empty."""
         query = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         at = np.minimum(np.searchsorted(self.known, terms.astype(np.uint32, copy=False)), len(self.known) - 1)
         there = self.known[at] == terms
-        terms, query = at[there], query[there]
+        return self._scores(at[there], query[there], len(bounds) - 1)
+
+    def _scores(self, terms: np.ndarray, query: np.ndarray, queries: int) -> np.ndarray:
         row, count = self.row[terms], self.count[terms]
         rare = np.flatnonzero(count)
         size = count[rare]
         at = np.arange(size.sum()) + np.repeat(self.first[terms[rare]] - (np.cumsum(size) - size), size)
         place = self.docs[at] + np.repeat(query[rare] * self.n, size)
-        score = np.bincount(place, self.weight[at], (len(bounds) - 1) * self.n).astype(np.float64, copy=False).reshape(-1, self.n)
+        score = np.bincount(place, self.weight[at], queries * self.n).astype(np.float64, copy=False).reshape(-1, self.n)
         common = np.flatnonzero(row >= 0)
-        edges = np.searchsorted(query[common], np.arange(len(bounds)))
+        edges = np.searchsorted(query[common], np.arange(queries + 1))
         for q in np.flatnonzero(np.diff(edges)).tolist():
             score[q] += self.table[row[common[edges[q] : edges[q + 1]]]].sum(axis=0)
         return score
 
-    def neighbours(self, ids: np.ndarray, used: np.ndarray) -> Iterator[int]:
-        """Unused documents that share a token with ``ids``, best first."""
-        score = self.scores(np.unique(ids))
-        score[used] = 0
+    def forget(self, used: np.ndarray) -> None:
+        """Leave out documents that are no longer looked for."""
+        keep = ~used[self.names]
+        place = np.cumsum(keep, dtype=np.int32) - 1
+        hit = keep[self.docs]
+        left = np.append(0, np.cumsum(hit, dtype=np.int32))
+        self.first, self.count = left[self.first], left[self.first + self.count] - left[self.first]
+        self.docs, self.weight = place[self.docs[hit]], self.weight[hit]
+        self.table, self.names = self.table.compress(keep, axis=1), self.names[keep]
+        self.n = len(self.names)
+
+    def neighbours(self, doc: int, used: np.ndarray) -> Iterator[int]:
+        """Unused documents that share a token with one of them, best first."""
+        names, few = self.names, 32  # mostly enough to fill a window
+        terms = self.terms[self.bounds[doc] : self.bounds[doc + 1]]
+        score = self._scores(terms, np.zeros(len(terms), np.int64), 1)[0]
+        score[used[names]] = 0
+        if len(score) > few:
+            best = np.argpartition(score, -few)[-few:]
+            best = best[score[best] > 0]
+            yield from names[best[np.argsort(-score[best], kind="stable")]].tolist()
+            score[best] = 0
         found = np.flatnonzero(score)
-        few = 32  # mostly enough to fill a window
-        if len(found) > few:
-            order = np.argpartition(-score[found], few)
-            best, found = found[order[:few]], found[order[few:]]
-            yield from best[np.argsort(-score[best], kind="stable")].tolist()
-        yield from found[np.argsort(-score[found], kind="stable")].tolist()
+        yield from names[found[np.argsort(-score[found], kind="stable")]].tolist()
 
 
 def tour(docs: list[np.ndarray], idf: np.ndarray, mean: float) -> list[np.ndarray]:
@@ -142,7 +169,7 @@ def tour(docs: list[np.ndarray], idf: np.ndarray, mean: float) -> list[np.ndarra
     while len(order) < len(docs):
         order.append(docs[at])
         used[at] = True
-        at = next(index.neighbours(docs[at], used), int(used.argmin()))
+        at = next(index.neighbours(at, used), int(used.argmin()))
     return order
 
 
@@ -154,20 +181,22 @@ class Map:
         heads = tour(sample[:n], idf, mean)
         self.heads = Index(heads, idf, mean)
         below = [[head] for head in heads]
-        for ids in sample[n:]:
-            below[self.heads.scores(np.unique(ids)).argmax()].append(ids)
+        for first in range(n, len(sample), 1000):
+            part = sample[first : first + 1000]
+            terms, _, bounds = distinct(part)
+            for ids, head in zip(part, self.heads.all_scores(terms, bounds).argmax(axis=1).tolist()):
+                below[head].append(ids)
         self.below = [Index(tour(docs, idf, mean), idf, mean) for docs in below]
 
     def places(self, docs: list[np.ndarray]) -> np.ndarray:
         """Equal for documents with the same nearest and second nearest one, close for those with the same nearest."""
-        terms = [np.unique(ids) for ids in docs]
-        sizes = np.array([len(t) for t in terms])
-        flat, bounds = np.concatenate(terms), np.append(0, np.cumsum(sizes))
-        head = self.heads.all_scores(flat, bounds).argmax(axis=1)
+        terms, _, bounds = distinct(docs)
+        head = self.heads.all_scores(terms, bounds).argmax(axis=1)
+        lists = np.split(terms, bounds[1:-1])
         order = np.argsort(head, kind="stable")
         place = np.empty(len(docs), np.int64)
         for own in np.split(order, np.flatnonzero(np.diff(head[order])) + 1):
-            score = self.below[head[own[0]]].all_scores(np.concatenate([terms[d] for d in own]), np.append(0, np.cumsum(sizes[own])))
+            score = self.below[head[own[0]]].all_scores(np.concatenate([lists[d] for d in own]), np.append(0, np.cumsum(np.diff(bounds)[own])))
             best = score.argmax(axis=1)
             score[np.arange(len(own)), best] = -1
             place[own] = head[own[0]] << 40 | best << 20 | score.argmax(axis=1)
@@ -208,7 +237,9 @@ def fill(docs: list[np.ndarray], window: int, idf: np.ndarray, mean: float) -> t
             seed = cursor
             put(cursor)
         here = len(done)
-        for d in index.neighbours(docs[seed], used) if seed >= 0 else ():
+        if used[index.names].mean() > 0.25 and len(index.names) > 64:
+            index.forget(used)
+        for d in index.neighbours(seed, used) if seed >= 0 else ():
             put(d)
             if len(done) > here:
                 break
@@ -329,7 +360,7 @@ def pack(docs: DataFrame, folder: str | None = None, window: int = WINDOW) -> Da
     included.  ``folder`` holds the vocabulary (default: the environment's TOKENIZER_DIR).
 
     The token ids are written to the session's checkpoint folder first.  Neighbours are looked
-    for in shards of about two million tokens, after documents were sorted by what they share.
+    for in shards of about a million tokens, after documents were sorted by what they share.
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
     spark = docs.sparkSession
@@ -350,12 +381,12 @@ def pack(docs: DataFrame, folder: str | None = None, window: int = WINDOW) -> Da
     df = np.zeros(max(count) + 1)
     df[list(count)] = list(count.values())
     idf = np.log1p((n - df + 0.5) / (df + 0.5))
-    sample = rest.where(F.pmod(F.xxhash64("row"), F.lit(n)) < SAMPLE).select("ids", "row").toArrow()
-    known = _ids(sample.column("ids")) or [np.zeros(1, np.uint32)]
-    places = Map(known, idf, mean)
-    # The sample's places tell where to cut the order into equal parts, so that documents are placed only once.
-    order = np.sort(_spread(places.places(known), np.arange(len(known))))
-    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), int(mean * n) // SHARD + 1)
+    sample = _ids(rest.where(F.pmod(F.xxhash64("row"), F.lit(n)) < 2 * SAMPLE).select("ids").toArrow().column("ids"))
+    places = Map(sample[::2] or [np.zeros(1, np.uint32)], idf, mean)
+    # The places of as many others tell where to cut the order into equal parts, so that documents are placed only once.
+    others = sample[1::2] or [np.zeros(1, np.uint32)]
+    order = np.sort(_spread(places.places(others), np.arange(len(others))))
+    parts = min(int(mean * n) // SHARD + 1, max(PARTS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     edges = order[np.arange(1, parts) * len(order) // parts]
     near = rest.mapInArrow(lambda batches: _placed(batches, places, edges), f"{TOKENS}, place long, part int")
     near = near.repartitionById(parts, F.col("part")).sortWithinPartitions("place", "row")
