@@ -15,6 +15,7 @@ from trackflow.schemas import SNAPSHOT, STORED_FILE
 from trackflow.session import checkpoint_root
 from trackflow.sources import warehouse
 from trackflow.sources.csv_text import CHECKER_FORMAT, LOAD_FORMAT, explode_rows, parse_bodies
+from trackflow.sources.files import list_files
 from trackflow.sources.sinks import read_csv_files
 
 DAY = dt.datetime(2024, 5, 1, 8)
@@ -97,7 +98,7 @@ def _records(spark, body, fmt):
 def test_odd_csv_fields(spark):
     assert _records(spark, "a,b\r\nx\ry,1\r\nz\r,2", LOAD_FORMAT) == ([("x\ry", 1), ("z\r", 2)], "loaded")
     assert _records(spark, 'a,b\nx,"1\n"\n', LOAD_FORMAT) == ([], "rejected")
-    assert _records(spark, 'a,b\n12" mix,1\n', LOAD_FORMAT) == ([], "rejected")
+    assert _records(spark, 'a,b\n12" mix,1\n', LOAD_FORMAT) == ([('12" mix', 1)], "loaded")
     assert _records(spark, '"b","a"\n1,12" mix\n"2","x ""y"" \r"\n', CHECKER_FORMAT) == ([('12" mix', "1"), ('x "y" \r', "2")], "loaded")
     long = "x" * 200_000
     assert _records(spark, f"a,b\n{long},1\n", LOAD_FORMAT) == ([(long, 1)], "loaded")
@@ -150,3 +151,32 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(Session())
+
+
+def test_written_csv_files_load_as_they_are(spark, tmp_path):
+    """Names with line breaks, quotes, blank lines and null markers go through files into the tables."""
+    names = ['a,b "c"', "two\nlines", "blank\n\nline\n", "\n", "cr\r\nlf", " outer ", "NULL", "", None, '"', "é🙂", "\\", "# x"]
+    items = [_item(f"s{i}", f"al{i % 3}", f"ar{i}", name) for i, name in enumerate(names)]
+    snaps = spark.createDataFrame([(f"raw 2024-01-0{d} 08:00.json", "p", DAY, DAY, "h", len(items), items[d:]) for d in range(2)], SNAPSHOT)
+    writes.snapshot_transform(snaps, str(tmp_path / "zone/transformed_data"))
+    staged = list_files(spark, str(tmp_path / "zone"), glob="*.csv")
+    assert sorted(path.split("/")[1] + path.split("/")[3][:8] for (path,) in staged.select("path").collect()) == sorted(2 * ["albums_dataalbum_tr", "artists_dataartist_t", "songs_datasong_tra"])
+    report = warehouse.bulk_load(spark, staged, str(tmp_path / "warehouse")).collect()
+    assert len(report) == 6 and {r.status for r in report} == {"loaded"}
+    loaded = warehouse.scan_table(spark, str(tmp_path / "warehouse"), "song").select("song_id", "song_name").collect()
+    assert sorted(map(tuple, loaded), key=str) == sorted([(f"s{i}", n) for d in range(2) for i, n in enumerate(names) if i >= d], key=str)
+    counts = {r.table_name: r.row_count for r in warehouse.table_counts(spark, str(tmp_path / "warehouse")).collect()}
+    assert counts == {"song": 25, "albums": 6, "artists": 25}
+
+
+def test_what_the_load_format_accepts(spark, tmp_path):
+    columns = [("a", T.StringType()), ("b", T.LongType())]
+    bodies = {
+        "wide header": "x,y,z\nm,1\n", "empty": "", "inch": 'a,b\n12" mix,1\n', "quoted index": '"",a,b\n0,m,1\n', "unclosed": 'a,b\n"m,1\n',
+        "short": "a,b\nm\n", "number": "a,b\nm,1.5\n", "header only": "a,b",
+    }
+    parsed = parse_bodies(spark.createDataFrame(list(bodies.items()), "path string, body string"), columns, LOAD_FORMAT)
+    found = {r.path: [tuple(x) for x in r.rows] if r.status == "loaded" else None for r in parsed.collect()}
+    assert found == {
+        "wide header": [("m", 1)], "empty": [], "inch": [('12" mix', 1)], "quoted index": [("m", 1)], "unclosed": None, "short": None, "number": None, "header only": [],
+    }

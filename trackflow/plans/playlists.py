@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackflow.operators.joins import join_dimension
 from trackflow.operators.sequence import previous_in_group, running_count
+from trackflow.operators.similar_sets import nearest_sets
 from trackflow.operators.snapshots import (
     distinct_snapshots,
     explode_item_fields,
@@ -434,3 +435,16 @@ def artist_reach_weekly(spark: SparkSession, root: str) -> DataFrame:
     # Counted per playlist first, so a hot artist's rows are merged before they are shuffled.
     per_playlist = credits.where(F.col("artist_id").isNotNull()).groupBy("artist_id", "week", "playlist_id").agg(F.count(F.lit(1)).alias("items"))
     return per_playlist.groupBy("artist_id", "week").agg(F.count("playlist_id").alias("playlists"), F.sum("items").alias("items"))
+
+
+def latest_songs(spark: SparkSession, root: str) -> DataFrame:
+    """playlist_id and the distinct songs of its latest snapshot that lists any."""
+    snaps = snapshots(spark, root, SNAPSHOT_TRACK_STATS).select("playlist_id", "captured_at", "snapshot_id", _song_set(item_array("track.id")).alias("songs"))
+    latest = F.max(F.struct("captured_at", "snapshot_id", "songs"))
+    return snaps.where(F.size("songs") > 0).groupBy("playlist_id").agg(latest.alias("latest")).select("playlist_id", "latest.songs")
+
+
+def similar_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """The ten playlists that share the largest part of their songs with each playlist."""
+    sets = latest_songs(spark, root).select(F.col("playlist_id").alias("id"), F.col("songs").alias("members"))
+    return nearest_sets(sets, 10).withColumnsRenamed({"id": "playlist_id", "other_id": "other_playlist_id"})

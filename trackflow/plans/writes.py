@@ -65,7 +65,7 @@ def _songs_csv_rows(snaps: DataFrame, distinct: bool = False) -> DataFrame:
 def write_snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
     """One songs CSV per snapshot (first row per song, UTC times), read back with the load format."""
     out = os.path.join(scratch_dir(spark, "transformed"), "songs_data", f"run={_stamp()}")
-    write_csv_per_key(_songs_csv_rows(snapshots(spark, root), distinct=True), "snapshot_id", "item_pos", SONG_NAMES, out)
+    write_csv_per_key(_songs_csv_rows(snapshots(spark, root), distinct=True), "snapshot_id", "item_pos", SONG_NAMES, out, f"song_transformed_{_stamp()}")
     columns = [(n, T.TimestampType() if n == "song_added" else t) for n, t in SONG_COLUMNS]
     text_columns = [(n, T.StringType() if n == "song_added" else t) for n, t in SONG_COLUMNS]
     parsed = parse_bodies(read_csv_files(spark, out, "snapshot_id"), text_columns, LOAD_FORMAT)
@@ -85,17 +85,19 @@ ENTITY_FOLDERS = {"songs": "songs_data", "albums": "albums_data", "artists": "ar
 def snapshot_transform(snaps: DataFrame, out_dir: str) -> None:
     """Per-snapshot transform: songs, albums and artists CSV files, one per snapshot and entity.
 
-    Rows are the first per key within each snapshot; song_added is written as
+    File names carry the time of the run.  With a folder called ``transformed_data``, the
+    warehouse loads what ``list_files`` finds beside it as it is.  Rows are the first per key within each snapshot; song_added is written as
     a UTC instant and release_date as a date (empty when they do not parse).
     """
+    stamp = _stamp()
     snaps = distinct_snapshots(snaps.select("snapshot_id", "items")).persist(StorageLevel.MEMORY_AND_DISK)
     albums = dedup.albums_first_per_snapshot(snaps).withColumn(
         "release_date", F.date_format(partial_date("release_date"), "yyyy-MM-dd")
     )
     artists = dedup.artists_first_per_snapshot(snaps).withColumn("_order", F.struct("item_pos", "artist_pos"))
-    write_csv_per_key(_songs_csv_rows(snaps), "snapshot_id", "item_pos", SONG_NAMES, os.path.join(out_dir, "songs_data"))
-    write_csv_per_key(albums, "snapshot_id", "item_pos", ALBUM_NAMES, os.path.join(out_dir, "albums_data"))
-    write_csv_per_key(artists, "snapshot_id", "_order", ARTIST_NAMES, os.path.join(out_dir, "artists_data"))
+    write_csv_per_key(_songs_csv_rows(snaps), "snapshot_id", "item_pos", SONG_NAMES, os.path.join(out_dir, "songs_data"), f"song_transformed_{stamp}")
+    write_csv_per_key(albums, "snapshot_id", "item_pos", ALBUM_NAMES, os.path.join(out_dir, "albums_data"), f"album_transformed_{stamp}")
+    write_csv_per_key(artists, "snapshot_id", "_order", ARTIST_NAMES, os.path.join(out_dir, "artists_data"), f"artist_transformed_{stamp}")
     snaps.unpersist()
 
 

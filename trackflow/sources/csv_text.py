@@ -3,20 +3,22 @@
 Two dialects are supported:
 
 * ``LOAD_FORMAT``: the warehouse load format.  Comma separated, one header
-  line skipped, fields optionally in double quotes with a doubled quote
-  inside, records ending at LF or CR LF outside quotes, ``NULL``/``null`` and
-  unquoted empty fields are null, a quoted empty field is an empty string,
-  nothing trimmed.  Fields fill columns by position; integer columns accept
-  an optional sign, digits and an optional ``.0``.  A file with a record of
-  the wrong width, an unclosed or stray quote, or a bad integer is rejected
-  whole.  A CR without LF is text.
+  line skipped whatever it holds, fields optionally in double quotes with a
+  doubled quote inside, records ending at LF or CR LF outside quotes,
+  ``NULL``/``null`` and unquoted empty fields are null, a quoted empty field is
+  an empty string, nothing trimmed.  Quotes inside a field that doesn't begin
+  with one are text, as in 12" mix.  Fields fill columns by position; integer
+  columns accept an optional sign, digits and an optional ``.0``.  A file with a
+  record of the wrong width, an unclosed quote, text after a closing one, or a
+  bad integer is rejected whole.  A CR without LF is text.  An empty file has no
+  records.
 * ``CHECKER_FORMAT``: the quality checker's reader.  Columns come from the
   header by name, the wide null-token set applies to every field, and a
   short record gets nulls for its missing fields.
 
-Both dialects drop a leading unnamed index column (header starting with a
-comma).  Each file is one row, so parsing, validation and typing happen in
-the map phase with built-in functions; only the exploded records leave it.
+Both dialects drop a leading index column, whose header is empty.  Each file is
+one row, so parsing, validation and typing happen in the map phase with built-in
+functions; only the exploded records leave it.
 """
 
 from __future__ import annotations
@@ -32,9 +34,7 @@ from trackflow.operators.once import evaluate_once
 
 # A CR that no LF follows is part of the text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|(?:[^",\r\n]++|\r(?!\n))*+)'
-# The checker also takes quotes inside a field that doesn't start with one, as in 12" mix.
-_LOOSE_FIELD = rf'(?:{_QUOTED}|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+_FIELD = rf'(?:{_QUOTED}|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,11 @@ class CsvFormat:
     quoted_empty_is_null: bool
     by_header_names: bool
     pad_short_records: bool
-    field: str = _FIELD
 
 
 LOAD_FORMAT = CsvFormat(("NULL", "null"), quoted_empty_is_null=False, by_header_names=False, pad_short_records=False)
 CHECKER_FORMAT = CsvFormat(
-    tuple(t for t in CHECKER_NULL_TOKENS if t), quoted_empty_is_null=True, by_header_names=True, pad_short_records=True,
-    field=_LOOSE_FIELD,
+    tuple(t for t in CHECKER_NULL_TOKENS if t), quoted_empty_is_null=True, by_header_names=True, pad_short_records=True
 )
 
 _INTEGER = r"^[+-]?[0-9]+(\.0)?\z"
@@ -61,9 +59,9 @@ def _records(matches: Column) -> Column:
     return F.when(F.element_at(matches, -1) == "", trimmed).otherwise(matches)
 
 
-def _fields(record: Column, field: str) -> Column:
+def _fields(record: Column) -> Column:
     line = F.regexp_replace(record, r"\r?\n\z", "")
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({field})"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
 
 
 def _text(token: Column) -> Column:
@@ -91,18 +89,17 @@ def parse_bodies(files: DataFrame, columns: list[tuple[str, T.DataType]], fmt: C
     """
     names = [n for n, _ in columns]
     keep = files.columns
-    matched = evaluate_once(files, keep, _m=F.regexp_extract_all(F.col("body"), F.lit(rf"{fmt.field}(?:,{fmt.field})*+(?:\r?\n|\z)"), 0))
+    matched = evaluate_once(files, keep, _m=F.regexp_extract_all(F.col("body"), F.lit(rf"{_FIELD}(?:,{_FIELD})*+(?:\r?\n|\z)"), 0))
     parsed = evaluate_once(
         matched,
         keep,
         _exact=F.array_join(F.col("_m"), "") == F.col("body"),
-        _recs=F.transform(_records(F.col("_m")), lambda record: _fields(record, fmt.field)),
+        _recs=F.transform(_records(F.col("_m")), _fields),
     )
     header = F.get(F.col("_recs"), 0)
-    has_index = F.coalesce(F.get(header, 0) == "", F.lit(False))
+    has_index = F.coalesce(F.get(header, 0).isin("", '""'), F.lit(False))
     skip = F.when(has_index, 1).otherwise(0)
     data = F.slice(F.col("_recs"), F.lit(2), F.size("_recs"))
-    width = F.size(header) - skip
 
     def value_at(fields: Column, i: int) -> Column:
         if fmt.by_header_names:
@@ -136,9 +133,7 @@ def parse_bodies(files: DataFrame, columns: list[tuple[str, T.DataType]], fmt: C
     else:
         width_ok = F.forall(data, lambda r: F.size(r) - skip == F.lit(len(columns)))
         problem = (
-            F.when(F.size(F.col("_recs")) == 0, F.lit("no header"))
-            .when(~F.col("_exact"), F.lit("unbalanced quotes or stray characters"))
-            .when(width != F.lit(len(columns)), F.lit("header width differs from the table"))
+            F.when(~F.col("_exact"), F.lit("unbalanced quotes or stray characters"))
             .when(~width_ok, F.lit("a record has the wrong number of fields"))
             .when(~F.forall(data, ints_ok), F.lit("a value does not fit an integer column"))
         )
