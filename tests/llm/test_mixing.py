@@ -37,6 +37,12 @@ def test_no_source_gives_more_than_it_has(spark):
     assert _budgets(spark, leaves, {"web": 1.0, "books": 0.0}, 10_000, 3) == {("web", "en", "a"): 300, ("books", "en", "d"): 0}
 
 
+def test_leaves_without_weight_are_no_capacity(spark):
+    leaves = [("web", "en", "a", 1000), ("web", "en", "b", 100), ("books", "en", "d", 5000)]
+    found = _budgets(spark, leaves, {"web": 0.5, "books": 0.5, "a": 0.0}, 2000, 1)
+    assert found == {("web", "en", "a"): 0, ("web", "en", "b"): 100, ("books", "en", "d"): 1900}
+
+
 @pytest.mark.parametrize("tokens", [None, 3000.0])
 def test_each_source_gives_whole_epochs_and_a_prefix(spark, tokens):
     rows = [(i, t) for i, t in corpus.texts(n=240) if len(corpus.words(t)) < 1000]

@@ -55,14 +55,21 @@ def budgets(leaves: DataFrame, levels: list[str], weights: Mapping[str, float],
     """
     total = F.sum("tokens").over(Window.partitionBy())
     given = leaves.select(F.lit(0).alias("root"), (total if tokens is None else F.lit(float(tokens))).cast("double").alias("given")).distinct()
-    known = F.create_map(*[F.lit(x) for pair in weights.items() for x in (pair[0], float(pair[1]))]) if weights else None
+    known = F.create_map(*[F.lit(x) for pair in weights.items() for x in (pair[0], float(pair[1]))]) if weights else F.lit(None).cast("map<string,double>")
+
+    def named(depth: int) -> Column:
+        """The weight that a node at this depth was given, if any."""
+        return F.coalesce(F.try_element_at(known, F.concat_ws("/", *levels[:depth])), F.try_element_at(known, F.col(levels[depth - 1])))
+
+    # A leaf below a node without weight can't be given anything, so it is no capacity for the nodes above.
+    without = F.least(F.lit(1.0), *[named(depth) for depth in range(1, len(levels) + 1)]) <= 0
+    leaves = leaves.withColumn("usable", F.when(without, 0).otherwise(F.col("tokens")))
     for depth, level in enumerate(levels, 1):
         parent, path = ["root", *levels[: depth - 1]], levels[:depth]
-        nodes = leaves.groupBy(F.lit(0).alias("root"), *path).agg(F.sum("tokens").cast("double").alias("size"))
-        nodes = nodes.withColumn("capacity", F.col("size") * epochs).withColumn("node", F.col(level))
+        nodes = leaves.groupBy(F.lit(0).alias("root"), *path).agg(F.sum("tokens").cast("double").alias("size"), F.sum("usable").cast("double").alias("usable"))
+        nodes = nodes.withColumn("capacity", F.col("usable") * epochs).withColumn("node", F.col(level))
         natural = F.col("size") / F.sum("size").over(Window.partitionBy(*parent))
-        weight = F.coalesce(F.try_element_at(known, F.concat_ws("/", *path)), F.try_element_at(known, F.col(level)), natural) if weights else natural
-        nodes = nodes.withColumn("weight", F.greatest(weight, F.lit(0.0))).join(given, parent)
+        nodes = nodes.withColumn("weight", F.greatest(F.coalesce(named(depth), natural), F.lit(0.0))).join(given, parent)
         given = share_out(nodes, parent).select("root", *path, F.col("amount").alias("given"))
     return given.drop("root").withColumnRenamed("given", "amount")
 
