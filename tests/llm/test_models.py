@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm import corpus
@@ -60,3 +61,19 @@ def test_without_rows_or_labels(spark, made_up, model):
     assert model.score(none, model.fit(none, labels)).count() == 0
     found = model.score(few, model.fit(few, labels.limit(0))).collect()
     assert len(found) == few.count() and len({r.score for r in found}) == 1
+
+
+def test_quality_from_trusted_texts_alone(made_up):
+    docs, labels, known = made_up
+    found = quality.score(docs, quality.fit(docs, labels.where("quality = 1"))).withColumn("held_out", learning.fold() == 0).collect()
+    rows = _held_out(found, known, 0)
+    good, bad = ([s for s, y in rows if y == want] for want in (1, 0))
+    assert sum((g > b) + (g == b) / 2 for g in good for b in bad) > 0.95 * len(good) * len(bad)
+
+
+@pytest.mark.parametrize("share", [0.2, 0.6, 0.9])
+def test_share_of_good_texts(share):
+    rng = np.random.default_rng(3)
+    good = rng.normal(1, 1, (2000, 6))
+    mixed = np.where(rng.random((4000, 1)) < share, rng.normal(1, 1, (4000, 6)), rng.normal(-1, 1, (4000, 6)))
+    assert abs(quality.share_of_good(good, mixed) - share) < 0.07

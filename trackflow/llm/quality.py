@@ -102,6 +102,33 @@ def train(good: np.ndarray, mixed: np.ndarray, prior: float, epochs: int = 60, s
     return Model(mean, scale, w, float(np.log(PASS / (1 - PASS)) - low))
 
 
+def share_of_good(good: np.ndarray, mixed: np.ndarray, epochs: int = 30, seed: int = 5) -> float:
+    """The class prior: which share of the mixed texts is like the trusted ones.
+
+    One half of both samples trains a model to tell trusted from mixed texts, the other half is
+    ranked by it.  Above any score, the mixed texts hold at least their own good ones, so their share
+    there, divided by that of the trusted texts, is too high an estimate; it is nearly right
+    where few bad texts are left.  The score with the lowest upper bound of that ratio is taken.
+    """
+    rng = np.random.default_rng(seed)
+    mean, scale = mixed.mean(axis=0), mixed.std(axis=0) + 0.02
+    good, mixed = (rng.permutation(np.clip((x - mean) / scale, -8, 8).astype(float)) for x in (good, mixed))
+    if min(len(good), len(mixed)) < 4:
+        return 0.5
+    (p, good), (u, mixed) = ((x[::2], x[1::2]) for x in (good, mixed))
+    w, b = np.zeros(p.shape[1]), np.zeros(1)
+    step = Adam([w, b], 0.01)
+    for _ in range(epochs * max(1, len(u) // 512)):
+        pp, uu = p[rng.integers(0, len(p), 256)], u[rng.integers(0, len(u), 256)]
+        up, un = (sigmoid(pp @ w + b) - 1) / 512, sigmoid(uu @ w + b) / 512
+        step.update([pp.T @ up + uu.T @ un + 1e-4 * w, np.array([up.sum() + un.sum()])])
+    trusted, others = np.sort(good @ w), np.sort(mixed @ w)
+    above = 1 - np.arange(len(trusted)) / len(trusted)
+    ratio = (1 - np.searchsorted(others, trusted) / len(others)) / above
+    spread = np.sqrt(np.log(40) / 2) * (1 / np.sqrt(len(trusted)) + 1 / np.sqrt(len(others)))
+    return float(ratio[np.argmin(ratio + spread / above)])
+
+
 def _featured(df: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,13 +141,10 @@ def _featured(df: DataFrame) -> DataFrame:
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = SAMPLE) -> Model:
     """Train on at most ``rows`` trusted good texts and as many unlabelled ones, held-out ones left out.
 
-    Labels of bad rows only serve to estimate the share of good ones.  Without any good
-    row every text scores the share itself, 0.5.
+    Labels of bad rows aren't used: the share of good texts is estimated from the two samples.
+    Without any good row every text scores 0.5.
     """
-    known = labels.where(F.col(label).isNotNull() & (fold() != 0))
-    prior = known.agg(F.avg((F.col(label) > 0).cast("double"))).first()[0]
-    prior = min(max(0.5 if prior is None else prior, 0.02), 0.98)
-    trusted = labelled(docs, known.where(F.col(label) > 0), label, rows)
+    trusted = labelled(docs, labels.where((F.col(label) > 0) & (fold() != 0)), label, rows)
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).where(fold() != 0)
     web = labelled(docs, ids.withColumn("label", F.lit(0)), "label", rows)
     found = _featured(trusted.select("text", "doc_id", "label").unionByName(web.select("text", "doc_id", "label")))
@@ -129,6 +153,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int =
     good = np.array(found["label"], int) > 0
     if good.all() or not good.any():
         return Model(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), 0.0)
+    prior = min(max(share_of_good(x[good], x[~good]), 0.02), 0.98)
     return train(x[good], x[~good], prior)
 
 
