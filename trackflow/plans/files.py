@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trackflow.operators.inference import field_types, narrowest_type
 from trackflow.operators.quality import quality_report, require
 from trackflow.plans.quality import RULES
 from trackflow.plans.tables import raw_files, staged_files
@@ -58,6 +59,54 @@ def quarantined_raw_files(spark: SparkSession, root: str) -> DataFrame:
     return quarantined(parse_documents(files))
 
 
+def raw_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field and type of value in the raw JSON files, with counts and the first file that has it."""
+    files = under_prefix(raw_files(spark, root), RAW_PREFIX, RAW_SUFFIX).select("path", "body")
+    documents = parse_documents(files, T.VariantType()).select("path", F.posexplode("documents").alias("doc_no", "document"))
+    found = field_types(documents, "document", ["path", "doc_no"])
+    by_document = found.groupBy("field_path", "value_type", "path", "doc_no").agg(F.count(F.lit(1)).alias("n"))
+    return by_document.groupBy("field_path", "value_type").agg(
+        F.sum("n").alias("value_count"), F.count(F.lit(1)).alias("document_count"), F.min("path").alias("first_file")
+    )
+
+
+def staged_type_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Which types the columns of staged CSV files had, by the narrowest type that fits a file's values."""
+    routed = warehouse.route(staged_files(spark, root).select("path", "modified_at", "body"))
+    parts = []
+    for table, columns in warehouse.TABLE_COLUMNS.items():
+        names = [name for name, _ in columns]
+        parsed = parse_bodies(routed.where(F.col("table_name") == table), [(name, T.StringType()) for name in names], LOAD_FORMAT)
+        types = [F.struct(F.lit(name).alias("column_name"), narrowest_type(F.col("rows")[name]).alias("inferred_type")) for name in names]
+        parts.append(parsed.where(F.size("rows") > 0).select("table_name", "modified_at", F.explode(F.array(*types)).alias("t")))
+    found = parts[0].unionByName(parts[1]).unionByName(parts[2]).select("table_name", "t.*", "modified_at")
+    return found.groupBy("table_name", "column_name", "inferred_type").agg(
+        F.count(F.lit(1)).alias("files"), F.min("modified_at").alias("first_modified"), F.max("modified_at").alias("last_modified")
+    )
+
+
+def monthly_warehouse_loads(spark: SparkSession, root: str, target: str | None = None, database: str = "playlist_warehouse") -> DataFrame:
+    """Load staged files month by month into tables that any session finds by name; what each run added.
+
+    Each run is given all files modified before the month's end and loads those that no
+    earlier run did, so loading into a ``target`` folder that has them adds nothing.
+    """
+    target = target or scratch_dir(spark, "warehouse")
+    files = staged_files(spark, root).select("path", "modified_at", "body")
+    month = F.trunc("modified_at", "month")
+    months = [m for (m,) in warehouse.route(files).select(month).distinct().orderBy(month).collect()]
+    reports = []
+    for first in months:
+        added = warehouse.load_new_files(spark, files.where(month <= F.lit(first)), target)
+        warehouse.name_tables(spark, target, database)
+        for table, counts in added.items():
+            total = spark.newSession().table(f"{database}.{table}").count()
+            reports.append((first, table, counts.loaded_files, counts.rejected_files, counts.rows, counts.null_keys, total))
+    return spark.createDataFrame(
+        reports, "month date, table_name string, loaded_files long, rejected_files long, rows_added long, null_keys long, total_rows long"
+    )
+
+
 def _newest_csv(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     files = staged_files(spark, root)
     newest = latest_file(under_prefix(files, prefix, ".csv").select("path", "modified_at")).first()
