@@ -58,6 +58,16 @@ def test_windows_hold_neighbours():
     assert mixed <= 1
 
 
+def test_an_index_without_unused_documents():
+    """The last seed of many has no one left to look for."""
+    docs = [np.array([1, 2, 3 + i % 5], np.uint32) for i in range(100)]
+    done, rest = packing.fill(docs, 7, np.ones(10), 3)
+    assert len(done) == 42 and sum(n for _, _, n in rest) == 6
+    index, used = packing.Index(docs, np.ones(10), 3), np.ones(100, bool)
+    index.forget(used)
+    assert list(index.neighbours(5, used)) == []
+
+
 def test_all_shared_tokens_count():
     """The nearest document shares none of the seed's 30 rarest tokens, but all of its others."""
     seed, near = np.arange(300), np.arange(30, 300)

@@ -150,6 +150,8 @@ class Index:
     def neighbours(self, doc: int, used: np.ndarray) -> Iterator[int]:
         """Unused documents that share a token with one of them, best first."""
         names, few = self.names, 32  # mostly enough to fill a window
+        if not len(names):
+            return
         terms = self.terms[self.bounds[doc] : self.bounds[doc + 1]]
         score = self._scores(terms, np.zeros(len(terms), np.int64), 1)[0]
         score[used[names]] = 0
@@ -366,7 +368,7 @@ def pack(docs: DataFrame, folder: str | None = None, window: int = WINDOW) -> Da
     spark = docs.sparkSession
     path = scratch_dir(spark, "tokens")
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    texts.mapInArrow(lambda batches: _tokens(batches, folder, window), TOKENS).write.parquet(path, compression="zstd")
+    texts.mapInArrow(lambda batches: _tokens(batches, folder, window), TOKENS).write.parquet(path, compression="snappy")
     tokens = spark.read.schema(TOKENS).parquet(path)
     full = F.octet_length("ids") == 4 * window
     whole = tokens.where(full).select("doc_id", "start", "ids", "doc_tokens", F.col("row").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
