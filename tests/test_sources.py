@@ -46,13 +46,17 @@ def test_index_column_is_dropped(spark):
 
 
 @pytest.mark.parametrize(
-    "body", ["i,v\n1,x,extra\n", 'i,v\n1,"unclosed\n', "i,v\n1.5,x\n", "i,v\nabc,x\n", 'i,v\n1,x"y\n', "i,v\n1\n"]
+    "body", ["i,v\n1,x,extra\n", 'i,v\n1,"unclosed\n', "i,v\n1.5,x\n", "i,v\nabc,x\n", "i,v\n1\n"]
 )
 def test_load_format_rejects_whole_files(spark, body):
     # Deliberately broken files, made up for the test.
     assert _parse(spark, body) == ("rejected", [])
 
 
+def test_quotes_inside_a_field_are_text(spark):
+    assert _parse(spark, 'i,v\n1,x"y\n') == ("loaded", [(1, 'x"y')])
+
+
 def test_header_only_file_loads_no_rows(spark):
     assert _parse(spark, "i,v\n") == ("loaded", [])
 
