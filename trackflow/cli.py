@@ -14,10 +14,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackflow.plans import albums, approx, files, flatten, graph, playlists, quality, raw, scalars, upserts, writes
+from trackflow.plans import albums, approx, files, flatten, graph, playlists, quality, raw, scalars, trends, upserts, writes
+from trackflow.streaming import archive
 from trackflow.streaming import jobs as streams
 
-MODULES = [flatten, albums, quality, scalars, playlists, approx, graph, upserts, files, raw, writes]
+MODULES = [flatten, albums, quality, scalars, playlists, approx, graph, upserts, files, raw, trends, writes]
 
 
 def jobs() -> dict[str, Callable]:
@@ -34,7 +35,7 @@ def jobs() -> dict[str, Callable]:
                 and returns_frame
             ):
                 found[name] = fn
-    for name, fn in inspect.getmembers(streams, inspect.isfunction):
+    for name, fn in [*inspect.getmembers(streams, inspect.isfunction), *inspect.getmembers(archive, inspect.isfunction)]:
         if name.startswith("start_"):
             found[name.removeprefix("start_")] = fn
     return found

@@ -1,4 +1,4 @@
-"""Sketch-based estimates over all captures: distinct songs per day, popularity quantiles, top songs."""
+"""Sketch-based estimates: distinct songs per day, popularity quantiles, top songs, repeated keys of loaded files."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.operators.snapshots import distinct_snapshots, explode_item_fields, item_array
-from trackflow.plans.tables import snapshots
+from trackflow.plans.tables import snapshots, staged_files
+from trackflow.session import scratch_dir
+from trackflow.sources.key_summaries import store_summaries, surplus_to_date
 
 # HyperLogLog++ relative standard deviation: 1% keeps every day well within 5%.
 DISTINCT_RSD = 0.01
@@ -56,3 +58,13 @@ def approx_top_songs(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count_est"))
     )
     return counts.orderBy(F.desc("count_est"), "song_id").limit(k)
+
+
+def approx_surplus_keys(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """After each day's files: rows of every warehouse table, and about how many of them repeat a key.
+
+    Summaries of the days are kept in ``folder``, where later days can be added without reading earlier files.
+    """
+    folder = folder or scratch_dir(spark, "key-summaries")
+    store_summaries(staged_files(spark, root), folder)
+    return surplus_to_date(spark, folder)
