@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import random
 from collections import Counter
@@ -57,6 +58,21 @@ def test_chunks_carry_running_digests(spark, tmp_path):
     assert body.decode() == html
 
 
+def test_revisits_name_a_stored_record(spark, tmp_path):
+    path = tmp_path / "archives"
+    rows = [(i, text, "u", "", 0, "") for i, text in enumerate(["same", "x" * 200, "other", "same", "x" * 200, "same", None, ""])]
+    web_archive.write_archives(spark.createDataFrame(rows, PAGES).repartition(4), str(path), 64)
+    records = {}
+    for file in path.glob("*.gz"):
+        for record in gzip.decompress(file.read_bytes()).decode().split("WARC/1.1\r\n")[1:]:
+            fields = dict(line.split(": ", 1) for line in record.split("\r\n\r\n")[0].split("\r\n"))
+            assert fields["WARC-Record-ID"] not in records
+            records[fields["WARC-Record-ID"]] = fields
+    revisits = [f for f in records.values() if f["WARC-Type"] == "revisit"]
+    assert sorted((int(f["X-Page-ID"]), int(records[f["WARC-Refers-To"]]["X-Page-ID"])) for f in revisits) == [(0, 5), (1, 4), (3, 5), (6, 7)]
+    assert {records[f["WARC-Refers-To"]]["WARC-Type"] for f in revisits} == {"response"}
+
+
 def test_no_pages(spark, tmp_path):
     path = str(tmp_path / "archives")
     web_archive.write_archives(spark.createDataFrame([], PAGES), path)

@@ -33,19 +33,20 @@ def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def chunks(payload: bytes, size: int) -> Iterator[bytes]:
-    """The payload in order, in parts of at most ``size`` bytes that end between characters."""
+def chunks(payload: bytes | memoryview, size: int) -> Iterator[bytes]:
+    """The payload in order, in parts of at most ``size`` bytes that end between characters; only a part is copied."""
     at, mark = 0, _NEXT.encode()
     while at < len(payload):
         end = min(at + size, len(payload))
         while end < len(payload) and end > at + 1 and payload[end] & 0xC0 == 0x80:
             end -= 1
         # What stands around the chunk can complete a separator too.
-        found = (_END.encode() + payload[at:end] + b"\r\n").find(mark)
+        body = bytes(payload[at:end])
+        found = (_END.encode() + body + b"\r\n").find(mark)
         if found >= 0:
-            end = at + found + 2
-        yield payload[at:end]
-        at = end
+            body = body[: found + 2]
+        yield body
+        at += len(body)
     if not payload:
         yield b""
 
@@ -56,20 +57,22 @@ def _record(kind: str, name: str, fields: dict[str, object], body: bytes) -> byt
 
 
 def _written(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    # Names only have to differ within one set of archives; a task that runs again writes its file again.
+    # Rows only have to differ within one set of archives; a task that runs again writes its file again.
     part, n = TaskContext.get().partitionId(), 0
     for batch in batches:
         for r in range(len(batch)):
-            page, stored, url, date = (batch.column(c)[r].as_py() for c in ("page_id", "stored", "url", "date"))
-            payload = (batch.column("html")[r].as_py() or "").encode()
-            name = f"page:{part}:{n}"
+            page, stored, url, date, sha1 = (batch.column(c)[r].as_py() for c in ("page_id", "stored", "url", "date", "payload"))
+            payload = memoryview(batch.column("html")[r].as_buffer())
+            row = f"{part}:{n}"
             n += 1
+            # Revisits in any file can name the record that is stored for a payload.
+            shared = f"payload:{sha1.hex()}"
+            name = shared if stored is not None and stored == page else f"page:{row}"
             digest = hashlib.sha1()
-            common = {"WARC-Date": date, "WARC-Target-URI": url, "X-Page-ID": page}
+            common = {"WARC-Date": date, "WARC-Target-URI": url, "X-Page-ID": page, "X-Row": row}
             if stored is not None and stored != page:
-                digest.update(payload)
-                common |= {"WARC-Refers-To": f"<urn:stored-page:{stored}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
-                records = [_record("revisit", name, common | {"WARC-Payload-Digest": f"sha1:{_base32(digest.digest())}", "X-Payload-Length": len(payload)}, b"")]
+                common |= {"WARC-Refers-To": f"<urn:{shared}>", "X-Refers-To-Page": stored, "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
+                records = [_record("revisit", name, common | {"WARC-Payload-Digest": f"sha1:{_base32(sha1)}", "X-Payload-Length": len(payload)}, b"")]
                 yield pa.RecordBatch.from_pydict({"value": pa.array(records, pa.binary()).cast(pa.string())})
                 continue
             at = number = 0
@@ -87,17 +90,18 @@ def write_archives(pages: DataFrame, path: str, chunk: int = CHUNK) -> None:
     """Write one WARC record (or its segments) per row of ``page_id``, ``url``, ``html`` below ``path``.
 
     Null payloads are empty.  Of equal payloads the row with the largest page id is stored,
-    and rows that repeat that id are stored as well; a null id is smaller than any other.
+    and revisits name its record; a null id is smaller than any other.  Rows that repeat both that
+    id and the payload are stored too, as copies of one record with its name.
     Files are compressed as a whole with gzip.
     """
     checkpoint_root(pages.sparkSession)
     url = F.regexp_replace(F.col("url").cast("string"), r"[\r\n]", "") if "url" in pages.columns else F.lit(None).cast("string")
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), url.alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.withColumn("payload", F.unhex(F.sha1(F.col("html").cast("binary"))))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), url.alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("html"))
+    rows = rows.withColumn("payload", F.unhex(F.sha1("html")))
     copies = rows.groupBy("payload").agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     copies = copies.checkpoint()  # a plain table, so that Spark can split a payload that very many rows share
     now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    rows = rows.join(copies, "payload", "left").select("page_id", "url", "html", "stored", now.alias("date"))
+    rows = rows.join(copies, "payload", "left").select("page_id", "url", "html", "payload", "stored", now.alias("date"))
     records = rows.mapInArrow(lambda batches: _written(batches, chunk), "value string")
     records.write.option("lineSep", _END).option("compression", "gzip").text(path)
 
@@ -116,12 +120,12 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last = "WARC-Segment-Number" not in fields or "WARC-Segment-Total-Length" in fields
             digest, size, refers = fields["WARC-Payload-Digest"].removeprefix("sha1:"), len(body), None
             if fields["WARC-Type"] == "revisit":
-                refers, size = int(fields["WARC-Refers-To"].split(":")[-1][:-1]), int(fields["X-Payload-Length"])
+                refers, size = int(fields["X-Refers-To-Page"]), int(fields["X-Payload-Length"])
             elif number == 1 and last and digest != _base32(hashlib.sha1(body).digest()):
                 raise ValueError(f"payload of {fields['WARC-Record-ID']} doesn't match its digest")
             whole = number == 1 and last
             kind = "response" if fields["WARC-Type"] == "continuation" else fields["WARC-Type"]
-            out.append((fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]), number, last, page, kind, refers, size, digest, None if whole else body))
+            out.append((fields["X-Row"], number, last, page, kind, refers, size, digest, None if whole else body))
         names = ("record", "number", "last", "page_id", "record_type", "refers_to", "size", "digest", "body")
         kinds = (pa.string(), pa.int32(), pa.bool_(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 9, kinds)], names=list(names))
@@ -130,7 +134,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     """The chunk table of archives that :func:`write_archives` wrote.
 
-    One row per chunk: record, number (from 1), last, page_id, record_type, refers_to, size,
+    One row per chunk: record (the row it was written from), number (from 1), last, page_id, record_type, refers_to, size,
     digest (of the payload up to here) and body, which is null where a payload is a single
     chunk and its digest is already checked.
     """
