@@ -82,7 +82,12 @@ def test_only_files_that_pass_their_checks_are_loaded(spark, tmp_path):
         f"{folder}empty.csv": HEADER,
         f"{folder}bad.csv": HEADER + "s1,n,x,u,1,t,a,r\n",
     })
-    found = {r.path.removeprefix(folder): tuple(r)[2:] for r in files.load_checked_files(spark, root).collect()}
+    target = str(tmp_path / "warehouse")
+    files.load_checked_files(spark, root, target)
+    found = {r.path.removeprefix(folder): tuple(r)[2:] for r in files.load_checked_files(spark, root, target).collect()}
+    assert sorted(r.song_id for r in warehouse.scan_table(spark, target, "song").collect()) == ["s1", "s2"]
+    later = files.bulk_load_tables(spark, root, target).collect()
+    assert sorted(r.path.removeprefix(folder) for r in later) == ["bad.csv", "empty.csv", "null.csv", "twice.csv"]
     assert found == {
         "good.csv": ("loaded", 2, None, 0), "twice.csv": ("held", 3, "song_id", 1), "null.csv": ("held", 1, "song_name", 0),
         "empty.csv": ("held", 0, None, 0), "bad.csv": ("rejected", 0, None, 0),

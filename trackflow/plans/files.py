@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from trackflow.operators.inference import field_types, narrowest_type
 from trackflow.operators.quality import quality_report, require
+from trackflow.operators.snapshots import length_or_null
 from trackflow.plans.quality import RULES
 from trackflow.plans.tables import raw_files, staged_files
 from trackflow.schemas import ENTITIES, SONG_COLUMNS
@@ -38,19 +39,18 @@ def list_stage_files(spark: SparkSession, root: str, prefix: str = warehouse.STA
     return under_prefix(staged_files(spark, root), prefix).select("path", "size_bytes", "modified_at")
 
 
-def read_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def read_raw_snapshots(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
     """Every document of every raw JSON file: path, doc_no, href, total and item_count.
 
-    Unreadable files are written to a quarantine table in the same run.
+    Path and reason of unreadable files are added to ``quarantine_dir`` in the same run.  Files are
+    parsed once; what is kept of them for both results leaves the items out.
     """
+    checkpoint_root(spark)
     files = under_prefix(raw_files(spark, root), RAW_PREFIX, RAW_SUFFIX).select("path", "body")
-    parsed = parse_documents(files)
-    quarantined(parsed).write.parquet(scratch_dir(spark, "quarantine"))
-    docs = explode_documents(parsed)
-    return docs.select(
-        "path", "doc_no", "href", "total",
-        F.when(F.col("items").isNotNull(), F.size("items")).cast("bigint").alias("item_count"),
-    )
+    heads = F.transform("documents", lambda d: F.struct(d["href"].alias("href"), d["total"].alias("total"), length_or_null(d["items"]).cast("bigint").alias("item_count")))
+    parsed = parse_documents(files).select("path", "problem", heads.alias("documents")).checkpoint()
+    quarantined(parsed).write.mode("append").parquet(quarantine_dir or scratch_dir(spark, "quarantine"))
+    return explode_documents(parsed)
 
 
 def quarantined_raw_files(spark: SparkSession, root: str) -> DataFrame:
@@ -150,11 +150,12 @@ def quality_check_run(spark: SparkSession, root: str, fail_on_error: bool = Fals
     return report
 
 
-def load_checked_files(spark: SparkSession, root: str) -> DataFrame:
+def load_checked_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load only the staged files whose records pass their checks; one verdict per file.
 
     A file is loaded whole if it has records, no null in a required column and no repeated
-    key.  All checks run on every file, and loading again adds nothing.
+    key.  All checks run on every file.  Files that the warehouse folder ``target`` has from earlier
+    runs are not loaded again.
     """
     files = staged_files(spark, root).select("path", "body")
     routed = warehouse.route(files)
@@ -173,16 +174,16 @@ def load_checked_files(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     verdicts = verdicts.select("path", "table_name", status.alias("status"), "records", "null_column", "surplus_keys").checkpoint()
     good = files.join(verdicts.where(F.col("status") == "loaded").select("path"), "path", "left_semi")
-    warehouse.bulk_load(spark, good, scratch_dir(spark, "warehouse"))
+    warehouse.bulk_load(spark, good, target or scratch_dir(spark, "warehouse"))
     return verdicts
 
 
-def bulk_load_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Load every staged CSV file once into fresh warehouse tables; per-file report.
+def bulk_load_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load every staged CSV file that the warehouse folder ``target`` doesn't have yet; per-file report.
 
     A second load over the same files loads nothing new, which is checked here.
     """
-    target = scratch_dir(spark, "warehouse")
+    target = target or scratch_dir(spark, "warehouse")
     files = staged_files(spark, root).select("path", "body")
     report = warehouse.bulk_load(spark, files, target)
     again = warehouse.bulk_load(spark, files, target)
