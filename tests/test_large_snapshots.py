@@ -2,6 +2,7 @@
 
 from tests.builders import golden
 from trackflow.operators.snapshots import distinct_whole_snapshots, split_copies
+from trackflow.plans.writes import dedup_landed_snapshots
 from trackflow.sources.raw_json import land_snapshots, read_landed
 
 
@@ -29,3 +30,9 @@ def test_landed_documents_are_compressed_and_read_back(spark, tmp_path):
     names = [p.name for p in tmp_path.rglob("playlist_raw_*-*") if p.is_file()]
     assert names and all(name.endswith(".json.gz") for name in names)
     assert sorted(map(repr, read_landed(spark, target).collect())) == sorted(map(repr, golden(spark).collect()))
+
+
+def test_one_copy_of_each_snapshot_is_written(spark, tmp_path):
+    _copied(spark).write.parquet(str(tmp_path / "playlist_snapshots.parquet"))
+    copies = dedup_landed_snapshots(spark, str(tmp_path)).collect()
+    assert sorted((r.snapshot_id, r.copies) for r in copies) == [("s1.json", 3), ("s2.json", 1)]

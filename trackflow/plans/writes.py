@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from trackflow.functions import iso_timestamp, partial_date
 from trackflow.operators import dedup, project
-from trackflow.operators.snapshots import distinct_snapshots
+from trackflow.operators.snapshots import distinct_snapshots, split_copies
 from trackflow.plans.tables import snapshots
 from trackflow.schemas import ALBUM_COLUMNS, ARTIST_COLUMNS, SNAPSHOT, SONG_COLUMNS, struct_of
 from trackflow.session import scratch_dir
@@ -49,9 +49,11 @@ def dedup_landed_snapshots(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_dir(spark, "snapshots")
     snaps = snapshots(spark, root)
     names = [f.name for f in SNAPSHOT.fields]
-    one_copy = snaps.groupBy("snapshot_id").agg(
+    once, repeated = split_copies(snaps)
+    one_copy = repeated.groupBy("snapshot_id").agg(
         *[F.first(c).alias(c) for c in names if c != "snapshot_id"], F.count(F.lit(1)).alias("copies")
     )
+    one_copy = once.withColumn("copies", F.lit(1).cast("long")).unionByName(one_copy)
     one_copy.select(*names, "copies").write.mode("errorifexists").parquet(out)
     written = spark.read.parquet(out)
     return written.select("snapshot_id", "playlist_id", "captured_at", "landed_at", "copies")
