@@ -2,6 +2,7 @@
 
 from tests.builders import golden
 from trackflow.operators.snapshots import distinct_whole_snapshots, split_copies
+from trackflow.plans.scalars import items_json_roundtrip
 from trackflow.plans.writes import dedup_landed_snapshots
 from trackflow.sources.raw_json import land_snapshots, read_landed
 
@@ -36,3 +37,10 @@ def test_one_copy_of_each_snapshot_is_written(spark, tmp_path):
     _copied(spark).write.parquet(str(tmp_path / "playlist_snapshots.parquet"))
     copies = dedup_landed_snapshots(spark, str(tmp_path)).collect()
     assert sorted((r.snapshot_id, r.copies) for r in copies) == [("s1.json", 3), ("s2.json", 1)]
+
+
+def test_snapshots_that_landed_once_are_serialised_where_they_are(spark, tmp_path):
+    _copied(spark).write.parquet(str(tmp_path / "playlist_snapshots.parquet"))
+    texts = items_json_roundtrip(spark, str(tmp_path))
+    assert "Union" in _plan(texts)
+    assert sorted((r.snapshot_id, r.roundtrip_equal) for r in texts.collect()) == [("s1.json", True), ("s2.json", True)]

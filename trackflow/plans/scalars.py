@@ -14,7 +14,7 @@ from trackflow.functions import (
     to_json_text,
 )
 from trackflow.operators import project
-from trackflow.operators.snapshots import distinct_snapshots
+from trackflow.operators.snapshots import distinct_snapshots, distinct_whole_snapshots
 from trackflow.plans.tables import playlists, snapshots
 from trackflow.schemas import ITEMS, SNAPSHOT_ITEM_HEADS
 
@@ -33,10 +33,9 @@ def playlist_url_ids(spark: SparkSession, root: str) -> DataFrame:
 def items_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Each snapshot's items as JSON text, and whether parsing it back loses nothing.
 
-    Landing copies are removed first, so the serialisation and parse run once
-    per snapshot, spread over the post-shuffle partitions.
+    Landing copies are removed first, so the serialisation and parse run once per snapshot.
     """
-    rows = distinct_snapshots(snapshots(spark, root).select("snapshot_id", "items"))
+    rows = distinct_whole_snapshots(snapshots(spark, root).select("snapshot_id", "items"))
     with_json = rows.select("snapshot_id", "items", to_json_text("items").alias("items_json"))
     return with_json.select(
         "snapshot_id", "items_json", json_roundtrip_equal("items", "items_json", ITEMS).alias("roundtrip_equal")
