@@ -1,9 +1,13 @@
 """Whole snapshots are large: jobs shuffle those that landed more than once, and narrow rows of the others."""
 
+import re
+
 from tests.builders import golden
+from trackflow.operators import merge
 from trackflow.operators.snapshots import distinct_whole_snapshots, split_copies
 from trackflow.plans.scalars import items_json_roundtrip
 from trackflow.plans.writes import dedup_landed_snapshots
+from trackflow.sources.keyed import merge_into, read_current
 from trackflow.sources.raw_json import land_snapshots, read_landed
 
 
@@ -44,3 +48,12 @@ def test_snapshots_that_landed_once_are_serialised_where_they_are(spark, tmp_pat
     texts = items_json_roundtrip(spark, str(tmp_path))
     assert "Union" in _plan(texts)
     assert sorted((r.snapshot_id, r.roundtrip_equal) for r in texts.collect()) == [("s1.json", True), ("s2.json", True)]
+
+
+def test_song_values_are_not_shuffled_for_every_capture(spark, tmp_path):
+    by_capture = re.findall(r"keys=\[song_id#\d+, snapshot_id#\d+\], functions=\[([^\]]*)", _plan(merge.song_summary(golden(spark))))
+    assert by_capture and not any(by_capture)
+    for _ in range(2):
+        merge_into(spark, str(tmp_path / "songs"), _copied(spark), "songs")
+    songs = {r.song_id: (r.popularity, r.captures) for r in read_current(spark, str(tmp_path / "songs"), "songs").collect()}
+    assert songs == {"TR1": (85, 2), "TR2": (55, 1), "TR3": (0, 1), "TR4": (40, 1), "TR5": (30, 1)}

@@ -27,9 +27,13 @@ def _summary(rows: DataFrame, key: str, order: list[Column], values: list[str],
         F.min("captured_at").alias("first_seen"),
         F.max("captured_at").alias("last_seen"),
     ]
-    if with_captures:
-        aggs.append(F.count_distinct("snapshot_id").alias("captures"))
-    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    rows = rows.where(F.col(key).isNotNull())
+    summary = rows.groupBy(key).agg(*aggs)
+    if not with_captures:
+        return summary
+    # Counted apart: beside a distinct count, the values of every row would be shuffled.
+    captures = rows.select(key, "snapshot_id").distinct().groupBy(key).agg(F.count("snapshot_id").alias("captures"))
+    return summary.join(captures, key)
 
 
 ENTITIES = {

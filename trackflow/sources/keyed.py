@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.operators import merge
-from trackflow.operators.snapshots import distinct_snapshots
+from trackflow.operators.joins import join_dimension
 
-SUMMARIES = {
-    "songs": (merge.song_summary, "song_id", merge.SONG_VALUES),
-    "albums": (merge.album_summary, "album_id", merge.ALBUM_VALUES),
-    "artists": (merge.artist_summary, "artist_id", merge.ARTIST_VALUES),
+KEYS = {
+    "songs": ("song_id", merge.SONG_VALUES),
+    "albums": ("album_id", merge.ALBUM_VALUES),
+    "artists": ("artist_id", merge.ARTIST_VALUES),
 }
 
 
@@ -58,24 +58,25 @@ def merged_ids(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 def merge_into(spark: SparkSession, table_dir: str, snapshots: DataFrame, entity: str) -> int:
     """Merge ``snapshots`` (snapshot_id, captured_at, items) into the entity table; returns the version."""
-    summarize, key, _values = SUMMARIES[entity]
-    snaps = distinct_snapshots(snapshots.select("snapshot_id", "captured_at", "items"))
+    key, _values = KEYS[entity]
+    # Whole items are never shuffled: rows hold only the entity's fields, and copies don't change a summary.
+    rows, ids = merge.entity_rows(snapshots.select("snapshot_id", "captured_at", "items"), entity), snapshots.select("snapshot_id").distinct()
     seen = merged_ids(spark, table_dir)
     if seen is not None:
-        snaps = merge.unmerged(snaps, seen)
+        rows, ids = join_dimension(rows, seen, "snapshot_id", "left_anti"), merge.unmerged(ids, seen)
     versions = committed_versions(spark, table_dir)
     version = versions[-1] + 1 if versions else 0
     target = os.path.join(table_dir, f"v={version}")
-    state = merge.combine(current_state(spark, table_dir), summarize(snaps), key)
+    state = merge.combine(current_state(spark, table_dir), merge.summarize_rows(rows, entity), key)
     state.write.mode("overwrite").parquet(os.path.join(target, "state"))
-    snaps.select("snapshot_id").write.mode("overwrite").parquet(os.path.join(target, "merged"))
+    ids.write.mode("overwrite").parquet(os.path.join(target, "merged"))
     spark.range(0).write.mode("overwrite").parquet(os.path.join(target, "commit"))
     return version
 
 
 def read_current(spark: SparkSession, table_dir: str, entity: str) -> DataFrame:
     """The users' view of the newest committed version."""
-    _summarize, key, values = SUMMARIES[entity]
+    key, values = KEYS[entity]
     state = current_state(spark, table_dir)
     if state is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
