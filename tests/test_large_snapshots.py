@@ -2,13 +2,16 @@
 
 import re
 
-from tests.builders import golden
+from pyspark.sql import functions as F
+
+from tests.builders import frame, golden, item, snapshot, track
 from trackflow.operators import merge
 from trackflow.operators.snapshots import distinct_whole_snapshots, split_copies
 from trackflow.plans.scalars import items_json_roundtrip
 from trackflow.plans.writes import dedup_landed_snapshots
 from trackflow.sources.keyed import merge_into, read_current
 from trackflow.sources.raw_json import land_snapshots, read_landed
+from trackflow.streaming.jobs import _checked_fields, item_verdicts
 
 
 def _plan(df) -> str:
@@ -57,3 +60,11 @@ def test_song_values_are_not_shuffled_for_every_capture(spark, tmp_path):
         merge_into(spark, str(tmp_path / "songs"), _copied(spark), "songs")
     songs = {r.song_id: (r.popularity, r.captures) for r in read_current(spark, str(tmp_path / "songs"), "songs").collect()}
     assert songs == {"TR1": (85, 2), "TR2": (55, 1), "TR3": (0, 1), "TR4": (40, 1), "TR5": (30, 1)}
+
+
+def test_checked_fields_give_the_same_verdicts(spark):
+    nothing = track(None, None, None, None, None, [])
+    snaps = golden(spark).unionByName(frame(spark, [snapshot("s3.json", [item("2024-01-03T00:00:00Z", None), item(None, nothing)])]))
+    narrow = snaps.select("snapshot_id", _checked_fields(F.col("items")).alias("items"))
+    assert "total_tracks" not in narrow.schema.simpleString()
+    assert sorted(map(repr, item_verdicts(narrow).collect())) == sorted(map(repr, item_verdicts(snaps).collect()))
