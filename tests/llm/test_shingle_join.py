@@ -40,6 +40,12 @@ def test_groups_of_odd_documents(spark):
     assert Counter(map(tuple, found)) == _groups(rows)
 
 
+def test_groups_are_joined_without_broadcasts(spark):
+    found = shingle_join.similar_groups(corpus.table(spark, corpus.texts()))
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_pairs_around_the_threshold(spark, seed):
     """Copies of all sizes with just so many changed words that similarities lie around 0.8."""

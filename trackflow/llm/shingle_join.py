@@ -249,6 +249,7 @@ def _bodies(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
 
 def _grouped(docs: DataFrame, k: int, similarity: float) -> DataFrame:
     """row_id, row_hash, n_shingles and ``first``, the keys of the row that stands for the group."""
+    # Joins are merged, not broadcast: what the driver holds doesn't grow with the documents.
     spark = docs.sparkSession
     checkpoint_root(spark)
     buckets = exchange.bucket_count(spark)
@@ -263,8 +264,8 @@ def _grouped(docs: DataFrame, k: int, similarity: float) -> DataFrame:
     groups = connected_components(nodes, edges).withColumnsRenamed({"node": "set_key"})
 
     one = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct(*exchange.ROW)).alias("row"))
-    chosen = one.join(groups, "set_key").select("row.*", "set_key", "component", "size").checkpoint()
-    bodies = rows.join(chosen, exchange.ROW).dropDuplicates(["set_key"]).select("text", "set_key", "component", "size").mapInArrow(
+    chosen = one.join(groups.hint("merge"), "set_key").select("row.*", "set_key", "component", "size").checkpoint()
+    bodies = rows.join(chosen.hint("merge"), exchange.ROW).dropDuplicates(["set_key"]).select("text", "set_key", "component", "size").mapInArrow(
         lambda b: _bodies(b, k), "set_key long, component long, size long, shingles binary"
     )
     # A large group is cut into blocks, and each two of them are compared in one task.
@@ -280,12 +281,12 @@ def _grouped(docs: DataFrame, k: int, similarity: float) -> DataFrame:
     # Copies of one text may be very many: their rows are spread over slots, as in the components.
     sets = sets.withColumn("slot", F.pmod(F.xxhash64(*exchange.ROW), F.lit(SLOTS)))
     smallest = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min(own).alias("first"), F.collect_set("slot").alias("slots"))
-    smallest = smallest.join(linked, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    smallest = smallest.join(linked.hint("merge"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     names = with_group_value(smallest, "component", "set_key", F.min("first").alias("group_first"))
     names = names.select("set_key", "group_first", F.explode("slots").alias("slot")).checkpoint()
     # Empty sets get keys of their own, so that they don't meet in one task.
     key = F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.xxhash64("row_id"))
-    found = sets.withColumn("set_key", key).join(names, ["set_key", "slot"], "left")
+    found = sets.withColumn("set_key", key).join(names.hint("merge"), ["set_key", "slot"], "left")
     return found.select(*exchange.ROW, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group_first")).otherwise(own).alias("first"))
 
 

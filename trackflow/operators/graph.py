@@ -24,11 +24,12 @@ def with_group_value(rows: DataFrame, key: str, other: str, value: Column) -> Da
     """Add the aggregate ``value`` over each ``key`` to all of its rows, without gathering them.
 
     Rows get a slot by the hash of ``other``.  The aggregate is copied once per slot that its
-    key uses, at most ``SLOTS`` times, and joined by key and slot.
+    key uses, at most ``SLOTS`` times, and joined by key and slot.  The join is never a broadcast:
+    the driver would keep one table for every join of a long job.
     """
     slotted = rows.withColumn("_slot", F.pmod(F.xxhash64(other), F.lit(SLOTS)))
     values = slotted.groupBy(key).agg(value, F.collect_set("_slot").alias("_slots"))
-    return slotted.join(values.withColumn("_slot", F.explode("_slots")).drop("_slots"), [key, "_slot"]).drop("_slot")
+    return slotted.join(values.withColumn("_slot", F.explode("_slots")).drop("_slots").hint("merge"), [key, "_slot"]).drop("_slot")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = _both_ways(current).groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.col("src")).alias("component")
     )
-    labelled = nodes.distinct().join(labels, "node", "left").select(
+    labelled = nodes.distinct().join(labels.hint("merge"), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
     return with_group_value(labelled, "component", "node", F.count(F.lit(1)).alias("size")).select("node", "component", "size")
