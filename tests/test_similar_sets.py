@@ -41,3 +41,10 @@ def test_equal_to_comparing_all_pairs(spark, monkeypatch, seed, k, first):
 
 def test_no_sets(spark):
     assert nearest_sets(spark.createDataFrame([], "id string, members array<string>"), 5).collect() == []
+
+
+def test_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", 60)
+    sets = _sets(4)
+    rows = spark.createDataFrame([(name, list(s)) for name, s in sets.items()], "id string, members array<string>")
+    assert {tuple(r) for r in nearest_sets(rows, 5).collect()} == _nearest(sets, 5)

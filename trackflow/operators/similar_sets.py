@@ -1,21 +1,25 @@
-"""The most similar sets for every set, exactly, without comparing all pairs.
+"""The most similar sets for every set, exactly, without a row for every pair.
 
-Equal sets are searched for once.  Their members are put in order from the rarest to the most
-common one, as counted over all sets.  A few sets that share a rare member give each set a first
-list of neighbours, and so a similarity that better ones have to reach.  Sets that reach it share
-so many members that one of them lies near the rare end of both; only pairs that meet there are
-compared.  A member that all sets have is looked at only by sets with nothing rarer to go by.
+Equal sets are searched for once.  The sets are dealt to blocks, and each task compares the sets of
+two blocks by counting the members that they share; only the nearest ones of each set leave the
+task.  What is shuffled is the sets, once for each block, however many of them share a member.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.session import checkpoint_root
 
-#: For the first neighbours: rarest members that are tried, and sets taken for each.
-FIRST_MEMBERS, FIRST_SETS = 8, 20
+#: Sets and members of a block, on average.
+BLOCK_SETS, BLOCK_MEMBERS = 8_192, 1_000_000
+#: Sets of a block that are compared with the other block at a time.
+FIRST_SETS = 20
 
 
 def _first(df: DataFrame, n: int, by: list[str], *order: Column | str) -> DataFrame:
@@ -24,13 +28,48 @@ def _first(df: DataFrame, n: int, by: list[str], *order: Column | str) -> DataFr
     return df.withColumn("_n", number).where(F.col("_n") <= n).drop("_n")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """key, other, shared and all_members (of both) for pairs of sets."""
-    other = sets.select(F.col("key").alias("other"), F.col("members").alias("others"))
-    both = pairs.join(sets.select("key", "members"), "key").join(other, "other")
-    shared = F.size(F.array_intersect("members", "others")).cast("long")
-    found = both.select("key", "other", shared.alias("shared"), (F.size("members") + F.size("others")).alias("_sizes"))
-    return found.select("key", "other", "shared", (F.col("_sizes") - F.col("shared")).alias("all_members"))
+def _nearest_in_blocks(k: int, step: int) -> Callable[[pa.Table], pa.Table]:
+    """Finds, for each set of two blocks, the ``k`` nearest sets of the other block (or of the only one)."""
+
+    def compare(own: tuple[np.ndarray, ...], others: tuple[np.ndarray, ...], n_members: int) -> list[np.ndarray]:
+        (keys, sizes, members), (other_keys, other_sizes, other_members) = own, others
+        holders = np.repeat(np.arange(len(other_keys)), other_sizes)[np.argsort(other_members, kind="stable")]
+        held = np.bincount(other_members, minlength=n_members)
+        starts, ends = np.cumsum(held) - held, np.cumsum(sizes)
+        found = []
+        for at in range(0, len(keys), step):
+            size = sizes[at : at + step]
+            asked = members[ends[at] - sizes[at] : ends[at + len(size) - 1]]
+            n = held[asked]
+            row = np.repeat(np.repeat(np.arange(len(size)), size), n)
+            holder = holders[np.arange(n.sum()) + np.repeat(starts[asked] - np.cumsum(n) + n, n)]
+            shared = np.bincount(row * len(other_keys) + holder, minlength=len(size) * len(other_keys)).reshape(len(size), -1)
+            either = size[:, None] + other_sizes - shared
+            similarity = shared / either
+            kth = max(len(other_keys) - k, 0)
+            least = np.partition(similarity, kth, axis=1)[:, kth]
+            row, other = np.nonzero((shared > 0) & (similarity >= least[:, None]))
+            order = np.lexsort((other_keys[other], -similarity[row, other], row))
+            row, other = row[order], other[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            row, other = row[best], other[best]
+            found.append(np.stack([keys[at + row], other_keys[other], shared[row, other], either[row, other]]))
+        return found
+
+    def nearest(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        lists = table["members"].combine_chunks()
+        names, members = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        keys, blocks, sizes = table["key"].to_numpy(), table["block"].to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        parts = [(keys[blocks == b], sizes[blocks == b], members[np.repeat(blocks == b, sizes)]) for b in np.unique(blocks)]
+        # The task of a pair of blocks may find one of them empty; that block meets itself elsewhere.
+        alone = table["a"][0] == table["b"][0]
+        sides = [(parts[0], parts[0])] if alone else [(parts[0], parts[1]), (parts[1], parts[0])] if len(parts) == 2 else []
+        found = [f for own, others in sides for f in compare(own, others, len(names))]
+        columns = np.concatenate(found, axis=1) if found else np.empty((4, 0), np.int64)
+        return pa.table(dict(zip(("key", "other", "shared", "all_members"), columns.astype(np.int64))))
+
+    return nearest
 
 
 def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
@@ -43,37 +82,28 @@ def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
     """
     checkpoint_root(sets.sparkSession)
     members = F.array_sort("members")
-    named = sets.where(F.size("members") > 0).select("id", members.alias("members"), F.sha2(F.to_json(F.struct(members.alias("m"))), 256).alias("key")).checkpoint()
+    named = sets.where(F.size("members") > 0).select("id", members.alias("members"), F.sha2(F.to_json(F.struct(members.alias("m"))), 256).alias("hash")).checkpoint()
     # Of equal sets, only the first k + 1 can be among anyone's k nearest.
-    few = _first(named, k + 1, ["key"], "id")
-    distinct = few.groupBy("key").agg(F.first("members").alias("members"), F.array_sort(F.collect_list("id")).alias("ids")).checkpoint()
+    few = _first(named, k + 1, ["hash"], "id")
+    classes = few.groupBy("hash").agg(F.first("members").alias("members"), F.array_sort(F.collect_list("id")).alias("ids"))
+    # Numbered in the order of their first ids, which also settles ties.
+    distinct = classes.orderBy(F.col("ids")[0]).withColumn("key", F.monotonically_increasing_id()).checkpoint()
 
     postings = distinct.select("key", F.explode("members").alias("member"))
-    common = postings.groupBy("member").agg(F.count(F.lit(1)).alias("sets"))
-    ordered = postings.join(common, "member").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("sets", "member"))).alias("_m"))
-    ordered = ordered.select("key", F.size("_m").alias("size"), F.posexplode("_m.member").alias("at", "member")).withColumn("at", F.col("at") + 1).checkpoint()
-
-    some = _first(ordered, FIRST_SETS, ["member"], F.xxhash64("key")).select("member", F.col("key").alias("other"))
-    tried = ordered.where(F.col("at") <= FIRST_MEMBERS).join(some, "member").where("key != other").select("key", "other").distinct()
-    known = _first(_compared(tried, distinct), k, ["key"], F.desc(F.col("shared") / F.col("all_members")))
-    least = F.min_by(F.struct("shared", "all_members"), F.col("shared") / F.col("all_members"))
-    reach = known.groupBy("key").agg(F.count(F.lit(1)).alias("n"), least.alias("least")).where(F.col("n") == k)
-
-    # With a similarity of a / b, sets of x and y members share (x + y) a / (a + b) or more.
-    asked = ordered.join(reach.select("key", "least.*"), "key", "left").select(
-        "key", "member", "at", "size", F.coalesce("shared", F.lit(0)).alias("a"), F.coalesce("all_members", F.lit(1)).alias("b")
-    )
-    asked = asked.where("at <= size - greatest(1, (a * size + b - 1) div b) + 1")
-    other = ordered.select("member", F.col("key").alias("other"), F.col("at").alias("other_at"), F.col("size").alias("other_size"))
-    enough = F.expr("greatest(1, (a * (size + other_size) + a + b - 1) div (a + b))")
-    meet = (F.col("at") <= F.col("size") - enough + 1) & (F.col("other_at") <= F.col("other_size") - enough + 1)
-    pairs = asked.join(other, "member").where(meet & (F.col("key") != F.col("other"))).select("key", "other").distinct()
-
-    own = distinct.select("key", F.col("key").alias("other"), F.size("members").cast("long").alias("shared"), F.size("members").cast("long").alias("all_members"))
-    near = _compared(pairs, distinct).unionByName(own).withColumn("similarity", F.col("shared") / F.col("all_members")).where("shared > 0")
+    numbers = postings.select("member").distinct().withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    n_sets, n_members = distinct.agg(F.count("key"), F.coalesce(F.sum(F.size("members")), F.lit(0))).first()
+    blocks = max(1, -(-n_sets // BLOCK_SETS), -(-n_members // BLOCK_MEMBERS))
+    numbered = postings.join(numbers, "member").groupBy("key").agg(F.collect_list("number").alias("members"))
+    dealt = numbered.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
+    met = dealt.withColumn("_with", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    met = met.select("key", "members", "block", F.least("block", "_with").alias("a"), F.greatest("block", "_with").alias("b"))
+    near = met.groupBy("a", "b").applyInArrow(_nearest_in_blocks(k + 1, FIRST_SETS), "key long, other long, shared long, all_members long")
+
+    near = _first(near.withColumn("similarity", F.col("shared") / F.col("all_members")), k + 1, ["key"], F.desc("similarity"), "other")
     near = _first(near.join(distinct.select(F.col("key").alias("other"), F.explode("ids").alias("other_id")), "other"), k + 1, ["key"], F.desc("similarity"), "other_id")
     one = F.struct((-F.col("similarity")).alias("order"), "other_id", "shared", "similarity")
     lists = near.groupBy("key").agg(F.array_sort(F.collect_list(one)).alias("near"))
+    lists = lists.join(distinct.select("key", "hash"), "key")
     rest = F.slice(F.filter("near", lambda x: x["other_id"] != F.col("id")), 1, k)
-    found = named.select("id", "key").join(lists, "key").select("id", F.posexplode(rest).alias("_at", "_near"))
+    found = named.select("id", "hash").join(lists, "hash").select("id", F.posexplode(rest).alias("_at", "_near"))
     return found.select("id", (F.col("_at") + 1).alias("rank"), "_near.other_id", "_near.shared", "_near.similarity")
