@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from trackflow.operators.inference import field_types, narrowest_type
+from trackflow.operators.inference import field_types, narrowest_type, value_kind
 from trackflow.plans import files
 from trackflow.sources import warehouse
 
@@ -59,6 +59,18 @@ def test_odd_documents(spark):
     ])
 
 
+def test_kinds_are_told_by_one_look_at_a_value(spark):
+    cases = {
+        "object": ["{}", '{"a": null}', '{"a": {"b": [1]}}'], "array": ["[]", "[null]", '[1, "x", {"b": 2}]', "[[{}]]"], "null": ["null"],
+        "string": ['""', '"{}"', '"[1]"', '"true"', '"2024-01-01"'], "boolean": ["true", "false"], "number": ["0", "80.0", "1e300", "123456789012345678901234567890"],
+    }
+    rows = spark.createDataFrame([(kind, text) for kind, texts in cases.items() for text in texts], "want string, body string")
+    found = rows.select("want", "body", value_kind(F.parse_json("body")).alias("found"))
+    assert [r for r in found.collect() if r.want != r.found] == []
+    once = rows.select(F.parse_json("body").alias("v")).select(value_kind(F.col("v")).alias("kind"))
+    assert once._jdf.queryExecution().analyzed().toString().count("schema_of_variant(") == 1
+
+
 def test_narrowest_types(spark):
     cases = {
         "integer": ["1", "-02", "+3", None], "decimal": ["1", "80.0"], "date": ["2024-02-29", None], "none": [None, None],

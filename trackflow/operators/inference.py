raw_field_inventory: name each value's type once, without reading all it holds

Symptom: listing the fields of small JSON files took more than a thousand CPU seconds a GB, nearly all of it in the JVM.
Evidence: up to five comparisons for each value called for its type, which Spark names by going through everything inside it. Each single value was also checkpointed with the names of all fields of its document.
Fix: objects and arrays are told by a shallow cast, other types are looked up once, and single values are dropped as soon as they are named.
Effect: at 1 GB of input CPU 1232 -> 573 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 5657 -> 2178 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 54 -> 27 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1150 -> 556 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from trackflow.session import checkpoint_root
 
-#: How values are named, by the beginning of Spark's name for a variant's type; all others are numbers.
-_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+#: How single values are named, by Spark's name for a variant's type; all others are numbers.
+_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 _INTEGER = r"[+-]?[0-9]+"
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -37,6 +37,20 @@ def narrowest_type(values: Column) -> Column:
     )
 
 
+def value_kind(value: Column) -> Column:
+    """Whether a variant is an object, array, string, number, boolean or null.
+
+    Spark names a variant's type by going through all it holds.  Objects and arrays are told by a
+    cast instead, which looks no deeper than their own members.
+    """
+    names = F.create_map(*[F.lit(name) for pair in _KINDS.items() for name in pair])
+    return (
+        F.when(F.try_variant_get(value, "$", "struct<>").isNotNull(), "object")
+        .when(F.try_variant_get(value, "$", "array<boolean>").isNotNull(), "array")
+        .otherwise(F.coalesce(F.try_element_at(names, F.schema_of_variant(value)), F.lit("number")))
+    )
+
+
 def field_types(documents: DataFrame, column: str, keep: list[str]) -> DataFrame:
     """``keep``, field_path and value_type of every value inside the variants of ``column``.
 
@@ -52,13 +66,12 @@ def field_types(documents: DataFrame, column: str, keep: list[str]) -> DataFrame
         inner = level.lateralJoin(spark.tvf.variant_explode(F.col("_value").outer()))
         step = F.when(F.col("key").isNull(), F.concat("field_path", F.lit("[]"))).when(F.col("field_path") == "", F.col("key")).otherwise(F.concat_ws(".", "field_path", "key"))
         inner = inner.select(*keep, step.alias("field_path"), F.col("value").alias("_value"))
-        name = F.regexp_extract(F.schema_of_variant("_value"), "^[A-Z]+", 0)
-        kind = F.lit("number")
-        for prefix, word in _KINDS.items():
-            kind = F.when(name == prefix, word).otherwise(kind)
-        inner = inner.withColumn("value_type", kind).checkpoint()
+        inner = inner.withColumn("value_type", value_kind(F.col("_value")))
+        has_members = F.col("value_type").isin("object", "array")
+        # Each variant carries the names of its document's fields, so those that lead no further are dropped.
+        inner = inner.withColumn("_value", F.when(has_members, F.col("_value"))).checkpoint()
         rows = inner.select(*keep, "field_path", "value_type")
         found = rows if found is None else found.unionByName(rows)
-        level = inner.where(F.col("value_type").isin("object", "array")).drop("value_type")
+        level = inner.where(has_members).drop("value_type")
         if level.isEmpty():
             return found
